@@ -155,8 +155,11 @@ def count_if(cond: Column) -> Column:
 
 
 def ratio(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:
-    """``scale * num / den`` as a double, NULL when the divisor is 0 or NULL."""
-    return F.lit(scale) * F.try_divide(col(num).cast("double"), col(den).cast("double"))
+    """``scale * num / den`` as a double, NULL when the divisor is 0 or NULL.
+
+    The numerator is scaled before dividing, so the result is rounded once.
+    """
+    return F.try_divide(col(num).cast("double") * F.lit(float(scale)), col(den).cast("double"))
 
 
 def percent_half_up(part: str | Column, whole: str | Column, places: int = 2) -> Column:
