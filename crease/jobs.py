@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
-from crease.plans import approx, batting, bowling, innings, matchups, reports, rosters as R, teams as T
-from crease.sources.tables import load_tables
+from crease.operators.merge import merge_by_key, merge_latest, write_snapshot
+from crease.plans import approx, batting, bowling, catalog, innings, matchups, reports, rosters as R, teams as T
+from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
+from crease.session import work_dir
+from crease.sources.ingest import ingest
+from crease.sources.tables import load_tables, table_path
+from crease.streaming import deliveries as S
 
 # The date years are counted from in the roster view, fixed so that a job's
 # output does not change with the clock.
@@ -298,3 +303,116 @@ def approx_innings_total_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_top_batters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_batters(load_tables(spark, tables_dir).deliveries)
+
+
+# Ingest: typed table plus quarantine, written under the session's shared folder.
+
+
+def _ingest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    out = work_dir(spark, f"ingest-{table}")
+    return ingest(spark, table, table_path(tables_dir, table), out)
+
+
+def ingest_ball_by_ball(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "ball_by_ball")
+
+
+def ingest_match_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "match_info")
+
+
+def ingest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "player")
+
+
+def ingest_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "player_match")
+
+
+def ingest_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "team")
+
+
+# Keyed merges: the whole table is merged into an empty target, then merged
+# again (a replay), and the second snapshot is returned.
+
+
+def _merge_twice(spark: SparkSession, name: str, updates: DataFrame, merge) -> DataFrame:
+    root = work_dir(spark, name)
+    first = merge(None, updates)
+    write_snapshot(first, f"{root}/snapshot-1")
+    current = spark.read.schema(updates.schema).parquet(f"{root}/snapshot-1")
+    write_snapshot(merge(current, updates), f"{root}/snapshot-2")
+    return spark.read.schema(updates.schema).parquet(f"{root}/snapshot-2")
+
+
+def upsert_match_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    updates = load_tables(spark, tables_dir).matches
+    return _merge_twice(spark, "upsert-match-info", updates, lambda t, u: merge_latest(t, u, "match_id", "match_sk"))
+
+
+def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    updates = load_tables(spark, tables_dir).players
+    return _merge_twice(spark, "upsert-players", updates, lambda t, u: merge_latest(t, u, "player_id", "player_sk"))
+
+
+def upsert_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    updates = load_tables(spark, tables_dir).deliveries
+    return _merge_twice(spark, "upsert-deliveries", updates, lambda t, u: merge_by_key(t, u, list(DELIVERY_KEY)))
+
+
+# Streams over the delivery files. Each job runs its stream to the end of the
+# available input (trigger available-now), restarts it once from the same
+# checkpoint to show that a restart replays nothing, and returns the result.
+
+
+def _delivery_source(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/ball_by_ball*.parquet"
+
+
+def _run_distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    root = work_dir(spark, name)
+    for _ in range(2):
+        stream = S.delivery_stream(spark, _delivery_source(tables_dir))
+        S.run_to_end(S.start_distinct_sink(stream, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(BALL_BY_BALL).parquet(f"{root}/table")
+
+
+def resumable_delivery_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_distinct(spark, tables_dir, "resumable-delivery-ingest")
+
+
+def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_distinct(spark, tables_dir, "stream-dedup-deliveries")
+
+
+def _run_changelog(spark: SparkSession, tables_dir: str, name: str, build, key: list[str]) -> DataFrame:
+    root = work_dir(spark, name)
+    for _ in range(2):
+        stream = S.delivery_stream(spark, _delivery_source(tables_dir))
+        S.run_to_end(S.start_changelog(build(stream), f"{root}/changelog", f"{root}/checkpoint"))
+    return S.read_changelog(spark, f"{root}/changelog", key)
+
+
+def live_innings_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_changelog(spark, tables_dir, "live-innings-scoreboard", S.innings_scoreboard, ["match_id", "innings_no"])
+
+
+def live_batter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_changelog(spark, tables_dir, "live-batter-totals", S.batter_totals, ["player_id", "season"])
+
+
+def live_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_changelog(spark, tables_dir, "live-match-status", S.match_status, ["match_id"])
+
+
+# Views and the end-to-end run.
+
+
+def register_analysis_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.register_analysis_views(spark, load_tables(spark, tables_dir), as_of=DEFAULT_AS_OF)
+
+
+def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "full-analysis-run")
+    return catalog.full_analysis_run(spark, load_tables(spark, tables_dir), out, as_of=DEFAULT_AS_OF)

@@ -31,14 +31,16 @@ def powerplay_deliveries(deliveries: DataFrame, last_over: int = 6) -> DataFrame
     return deliveries.where(F.col("over_id") <= last_over)
 
 
-def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
+def distinct_deliveries(deliveries: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Exact repeated rows removed: one row per distinct row over all columns, NULLs equal.
 
     Spark deduplicates map-side before the shuffle, so even a row resent a
     billion times costs one row per task in the exchange. Corrected versions
-    that differ in any column all stay.
+    that differ in any column all stay. ``already_distinct`` skips the work
+    for a table known to be deduplicated (such as one written by an earlier
+    run), saving a shuffle of the whole table.
     """
-    return deliveries.distinct()
+    return deliveries if already_distinct else deliveries.distinct()
 
 
 def with_high_impact(deliveries: DataFrame, run_threshold: int = 6) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
     """One row per ``key``: the row with the largest ``version``, all columns unchanged.
 
     Rows with a NULL version lose to any row with one.
     """
     cols = df.columns
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+    keys = [key] if isinstance(key, str) else list(key)
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
