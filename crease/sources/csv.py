@@ -42,7 +42,7 @@ def _to_boolean(text: Column) -> Column:
 
 def _to_date(text: Column, formats: Sequence[str]) -> Column:
     t = F.trim(text)
-    return F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
 def read_csv_lenient(
