@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
 from crease.operators.merge import merge_by_key, merge_latest, write_snapshot
-from crease.plans import approx, batting, bowling, catalog, innings, matchups, reports, rosters as R, teams as T
+from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, reports, rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
 from crease.session import work_dir
 from crease.sources.ingest import ingest
@@ -416,3 +416,19 @@ def register_analysis_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "full-analysis-run")
     return catalog.full_analysis_run(spark, load_tables(spark, tables_dir), out, as_of=DEFAULT_AS_OF)
+
+
+# Prediction reports.
+
+
+def match_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.match_outcome_model(load_tables(spark, tables_dir).matches)
+
+
+def player_of_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return models.player_of_match_model(t.rosters, t.deliveries)
+
+
+def wicket_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.wicket_probability_model(load_tables(spark, tables_dir).deliveries)
