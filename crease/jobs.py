@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
 from crease.operators.merge import merge_by_key, merge_latest, write_snapshot
-from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, reports, rosters as R, teams as T
+from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, ratings, reports, rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
 from crease.session import work_dir
 from crease.sources.ingest import ingest
@@ -432,3 +432,8 @@ def player_of_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wicket_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.wicket_probability_model(load_tables(spark, tables_dir).deliveries)
+
+
+def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return ratings.team_elo_ratings(spark, t.matches, t.teams)
