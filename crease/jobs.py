@@ -437,3 +437,91 @@ def wicket_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return ratings.team_elo_ratings(spark, t.matches, t.teams)
+
+
+# Single operators, each applied to its whole source table.
+
+
+def legal_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.legal_deliveries(load_tables(spark, tables_dir).deliveries)
+
+
+def powerplay_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.powerplay_deliveries(load_tables(spark, tables_dir).deliveries)
+
+
+def high_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.with_high_impact(load_tables(spark, tables_dir).deliveries)
+
+
+def running_total_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.with_running_total_runs(D.legal_deliveries(load_tables(spark, tables_dir).deliveries))
+
+
+def matches_with_toss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.matches_with_toss(load_tables(spark, tables_dir).matches)
+
+
+def valid_toss_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.valid_toss_decisions(load_tables(spark, tables_dir).matches)
+
+
+def match_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.with_date_parts(load_tables(spark, tables_dir).matches)
+
+
+def win_margin_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.with_margin_category(load_tables(spark, tables_dir).matches)
+
+
+def toss_match_winner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.with_toss_match_winner(load_tables(spark, tables_dir).matches)
+
+
+def with_team_season_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.with_team_season_wins(load_tables(spark, tables_dir).matches)
+
+
+def with_country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.with_country_performance(load_tables(spark, tables_dir).matches)
+
+
+def normalize_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.normalize_player_names(load_tables(spark, tables_dir).players)
+
+
+def fill_player_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.fill_player_defaults(load_tables(spark, tables_dir).players)
+
+
+def batting_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_batting_style(P.fill_player_defaults(load_tables(spark, tables_dir).players))
+
+
+def years_since_debut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_years_since_debut(load_tables(spark, tables_dir).rosters, as_of=DEFAULT_AS_OF)
+
+
+def is_international(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_is_international(load_tables(spark, tables_dir).rosters)
+
+
+def age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_age_group(load_tables(spark, tables_dir).rosters)
+
+
+def win_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_win_flag(load_tables(spark, tables_dir).rosters)
+
+
+def mom_win_combo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_mom_win_combo(load_tables(spark, tables_dir).rosters)
+
+
+def handedness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.with_handedness(load_tables(spark, tables_dir).rosters)
+
+
+def winning_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return attribution.winning_side(attribution.striker_deliveries(t.deliveries, t.rosters, t.players, t.matches))
