@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
 from crease.operators.merge import merge_by_key, merge_latest, write_snapshot
-from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, ratings, reports, rosters as R, teams as T
+from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, ratings, reports, similarity
+from crease.plans import rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
 from crease.session import work_dir
 from crease.sources.ingest import ingest
@@ -525,3 +526,7 @@ def handedness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def winning_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return attribution.winning_side(attribution.striker_deliveries(t.deliveries, t.rosters, t.players, t.matches))
+
+
+def season_batter_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.season_batter_similarity(load_tables(spark, tables_dir).deliveries)
