@@ -127,18 +127,19 @@ def orphan_deliveries(deliveries: DataFrame, rosters: DataFrame) -> DataFrame:
     """Deliveries whose striker or bowler is not on that match's roster.
 
     Kept apart as a quarantine: one row per delivery row (repeats kept) with
-    ``missing`` = 'striker', 'bowler' or 'both'. The roster is reduced to its
-    distinct (match_id, player_id) pairs and joined twice with left joins,
-    so a repeated roster row cannot multiply deliveries.
+    ``missing`` = 'striker', 'bowler' or 'both'. Each match's roster is
+    reduced to the set of its player ids, so the delivery table is joined
+    once, on match_id, and a repeated roster row cannot multiply deliveries.
+    A match with no roster misses both.
     """
-    on_roster = rosters.select("match_id", "player_id").distinct().withColumn("present", F.lit(True))
-    s = on_roster.withColumnRenamed("player_id", "striker").withColumnRenamed("present", "striker_on")
-    b = on_roster.withColumnRenamed("player_id", "bowler").withColumnRenamed("present", "bowler_on")
-    joined = deliveries.join(s, ["match_id", "striker"], "left").join(b, ["match_id", "bowler"], "left")
+    squads = rosters.groupBy("match_id").agg(F.collect_set("player_id").alias("_squad"))
+    joined = deliveries.join(squads, "match_id", "left")
+    striker_on = F.coalesce(F.array_contains("_squad", F.col("striker")), F.lit(False))
+    bowler_on = F.coalesce(F.array_contains("_squad", F.col("bowler")), F.lit(False))
     missing = (
-        F.when(F.col("striker_on").isNull() & F.col("bowler_on").isNull(), "both")
-        .when(F.col("striker_on").isNull(), "striker")
-        .when(F.col("bowler_on").isNull(), "bowler")
+        F.when(~striker_on & ~bowler_on, "both")
+        .when(~striker_on, "striker")
+        .when(~bowler_on, "bowler")
     )
     return (
         joined.withColumn("missing", missing)

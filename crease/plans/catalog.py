@@ -13,6 +13,7 @@ its own folder under the output folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,19 +115,27 @@ def reports_for(tables: Tables, deduplicated: DataFrame) -> dict[str, Callable[[
     }
 
 
-def full_analysis_run(spark: SparkSession, tables: Tables, out: str, as_of: str | None = None) -> DataFrame:
+def full_analysis_run(
+    spark: SparkSession, tables: Tables, out: str, as_of: str | None = None, parallel_reports: int = 4
+) -> DataFrame:
     """Deduplicate deliveries once, register the views and write every report
-    under ``out`` (one Parquet folder each). Returns one row per written
-    report with its row count, read back from what was written."""
+    under ``out`` (one Parquet folder each). Up to ``parallel_reports``
+    reports are submitted at once, so small report jobs fill idle cores.
+    Returns one row per written report with its row count, read back from
+    what was written."""
     deduplicated_path = f"{out}/deduplicated_deliveries"
     D.distinct_deliveries(tables.deliveries).write.mode("errorifexists").parquet(deduplicated_path)
     deduplicated = spark.read.schema(tables.deliveries.schema).parquet(deduplicated_path)
     register_analysis_views(spark, tables, as_of)
-    written = []
-    for name, build in reports_for(tables, deduplicated).items():
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{out}/{name}"
         build().write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        written = list(pool.map(write, reports_for(tables, deduplicated).items()))
     counts = [
         spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         for name, path in written
