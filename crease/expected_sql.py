@@ -1,4 +1,4 @@
-"""Reference SQL that states what a query returns, for checking it.
+"""Expected-result SQL: a statement of what a query returns, for checking it.
 
 Each ``<query>.sql`` file lies beside the code of its query (in
 :mod:`crease.operators`, :mod:`crease.plans` or :mod:`crease.sources`) and is
@@ -14,8 +14,8 @@ from importlib import resources
 _PACKAGES = ("crease.operators", "crease.plans", "crease.sources", "crease.streaming")
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL text for a query name; ``KeyError`` if there is none."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL text for a query name; ``KeyError`` if there is none."""
     for package in _PACKAGES:
         candidate = resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
@@ -24,7 +24,7 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all queries that have reference SQL."""
+    """Names of all queries that have expected-result SQL."""
     names = []
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():

@@ -27,7 +27,7 @@ from crease.streaming import deliveries as S
 DEFAULT_AS_OF = "2025-12-31"
 
 
-# Reference reports and their building blocks.
+# The analysis reports and their building blocks.
 
 
 def season_run_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -530,3 +530,8 @@ def winning_side(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_batter_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.season_batter_similarity(load_tables(spark, tables_dir).deliveries)
+
+
+def venue_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return T.venue_scoring(t.matches, t.deliveries)

@@ -1,7 +1,7 @@
 """Operators on the match table.
 
 ``match_info`` holds one row per match *version*: a provisional row and a
-final one can share a match_id. The reference reports count version rows;
+final one can share a match_id. The analysis reports count version rows;
 the newer reports first select the current version with
 :func:`crease.operators.versions.latest_versions`.
 """
