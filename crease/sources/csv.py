@@ -69,3 +69,49 @@ def read_csv_lenient(
             value = c.try_cast(field.dataType)
         converted.append(value.alias(field.name))
     return raw.select(*converted)
+
+
+def _scan(spark: SparkSession, path: str, table: str, lenient: bool, date_formats: Sequence[str]) -> DataFrame:
+    if lenient:
+        return read_csv_lenient(spark, path, table, date_formats)
+    return read_csv_typed(spark, path, table)
+
+
+def scan_deliveries(
+    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """Delivery CSV files with the fixed 48-column schema."""
+    return _scan(spark, path, "ball_by_ball", lenient, date_formats)
+
+
+def scan_matches(
+    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """Match CSV files with the fixed 17-column schema."""
+    return _scan(spark, path, "match_info", lenient, date_formats)
+
+
+def scan_players(
+    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """Player CSV files with the fixed 7-column schema."""
+    return _scan(spark, path, "player", lenient, date_formats)
+
+
+def scan_player_matches(
+    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """Roster CSV files with the fixed 22-column schema; the key stays decimal(10,0)."""
+    return _scan(spark, path, "player_match", lenient, date_formats)
+
+
+def scan_teams(
+    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """Team CSV files with the fixed 3-column schema."""
+    return _scan(spark, path, "team", lenient, date_formats)
+
+
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV with a header row, types inferred (an extra pass over the data)."""
+    return read_csv_inferred(spark, path)

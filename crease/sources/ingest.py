@@ -10,11 +10,14 @@ multiset by construction, and nothing is merged, reordered or dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crease.schemas import SCHEMAS
+from crease.sources.csv import ISO_DATE, read_csv_lenient, read_csv_typed
 
 STATUS = "ingest_status"
 VALID = "valid"
@@ -52,17 +55,27 @@ def validity(table: str) -> Column:
     raise KeyError(table)
 
 
-def read_raw(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(
+    spark: SparkSession,
+    table: str,
+    path: str,
+    fmt: str = "parquet",
+    lenient: bool = False,
+    date_formats: Sequence[str] = (ISO_DATE,),
+) -> DataFrame:
     """Typed read of raw files with the table's fixed schema.
 
     CSV columns bind by position with a header row, so a header spelled
-    otherwise still maps to the schema's names.
+    otherwise still maps to the schema's names. ``lenient`` CSV reads also
+    accept 0/1 booleans and the listed date formats.
     """
     schema = SCHEMAS[table]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
+        if lenient:
+            return read_csv_lenient(spark, path, table, date_formats)
+        return read_csv_typed(spark, path, table)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -71,12 +84,21 @@ def with_status(raw: DataFrame, table: str) -> DataFrame:
     return raw.withColumn(STATUS, F.when(valid, F.lit(VALID)).otherwise(F.lit(QUARANTINE)))
 
 
-def ingest(spark: SparkSession, table: str, source: str, out: str, fmt: str = "parquet") -> DataFrame:
+def ingest(
+    spark: SparkSession,
+    table: str,
+    source: str,
+    out: str,
+    fmt: str = "parquet",
+    lenient: bool = False,
+    date_formats: Sequence[str] = (ISO_DATE,),
+) -> DataFrame:
     """Ingest ``source`` into ``out`` and return the typed table (valid rows).
 
     ``out`` must not exist yet; an ingest never overwrites.
     """
-    with_status(read_raw(spark, table, source, fmt), table).write.mode("errorifexists").partitionBy(STATUS).parquet(out)
+    raw = read_raw(spark, table, source, fmt, lenient, date_formats)
+    with_status(raw, table).write.mode("errorifexists").partitionBy(STATUS).parquet(out)
     return read_ingested(spark, table, out)
 
 

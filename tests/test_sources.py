@@ -89,3 +89,20 @@ def test_ingest_keeps_every_row_of_the_tables(spark, sf0001):
     assert typed.count() + quarantined.count() == source.count()
     assert typed.unionByName(quarantined).exceptAll(source).count() == 0
     assert typed.where(F.col("match_sk").isNull()).count() == 0
+
+
+def test_lenient_ingest_of_csv_reads_numeric_flags(spark):
+    folder = tempfile.mkdtemp(prefix="crease-csv-")
+    names = BALL_BY_BALL.fieldNames()
+    header = ",".join(names)
+    # Made-up rows: one valid delivery with 0/1 flags and a day-first date, one without a bowler.
+    good = {"match_id": "1", "innings_no": "1", "over_id": "1", "ball_id": "1", "striker": "5", "bowler": "6",
+            "runs_scored": "4", "wides": "0", "noballs": "0", "bowler_wicket": "1", "match_date": "4/3/2020"}
+    bad = dict(good, bowler="", ball_id="2")
+    lines = [header] + [",".join(row.get(n, "") for n in names) for row in (good, bad)]
+    path = write_text(folder, "balls.csv", "\n".join(lines) + "\n")
+    out = f"{folder}/out"
+    typed = ingest(spark, "ball_by_ball", path, out, fmt="csv", lenient=True, date_formats=("d/M/yyyy",))
+    row = typed.collect()
+    assert len(row) == 1 and row[0]["bowler_wicket"] is True and str(row[0]["match_date"]) == "2020-03-04"
+    assert read_quarantine(spark, "ball_by_ball", out).count() == 1
