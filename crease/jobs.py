@@ -19,7 +19,7 @@ from crease.plans import rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
 from crease.session import work_dir
 from crease.sources.ingest import ingest
-from crease.sources.tables import load_tables, table_path
+from crease.sources.tables import load_tables, table_path, write_table
 from crease.streaming import deliveries as S
 
 # The date years are counted from in the roster view, fixed so that a job's
@@ -120,7 +120,8 @@ def enrich_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.distinct_deliveries(load_tables(spark, tables_dir).deliveries)
+    distinct = D.distinct_deliveries(load_tables(spark, tables_dir).deliveries)
+    return write_table(distinct, work_dir(spark, "deduplicated-deliveries"))
 
 
 def delivery_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def delivery_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return D.orphan_deliveries(t.deliveries, t.rosters)
+    return write_table(D.orphan_deliveries(t.deliveries, t.rosters), work_dir(spark, "orphan-deliveries-quarantine"))
 
 
 def duplicate_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,3 +70,10 @@ def load_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> Tables:
         rosters=read_table(spark, base, "player_match", fmt),
         teams=read_table(spark, base, "team", fmt),
     )
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to a new folder and return the table as
+    read back from it. An existing folder is an error, never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
