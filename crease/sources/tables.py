@@ -9,7 +9,7 @@ pushdown apply to every query built on top.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,26 +50,73 @@ def teams(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "team")
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The five source tables as lazy DataFrames."""
-
-    deliveries: DataFrame
-    matches: DataFrame
-    players: DataFrame
-    rosters: DataFrame
-    teams: DataFrame
+    """The five source tables as DataFrames.
+
+    Built from DataFrames directly, or by :func:`load_tables` from a table
+    folder, in which case each table is resolved on first use: a report that
+    reads one table does not pay for listing the other four.
+    """
+
+    _NAMES = {
+        "deliveries": "ball_by_ball",
+        "matches": "match_info",
+        "players": "player",
+        "rosters": "player_match",
+        "teams": "team",
+    }
+
+    def __init__(
+        self,
+        deliveries: DataFrame | None = None,
+        matches: DataFrame | None = None,
+        players: DataFrame | None = None,
+        rosters: DataFrame | None = None,
+        teams: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ) -> None:
+        self._frames = {
+            "deliveries": deliveries,
+            "matches": matches,
+            "players": players,
+            "rosters": rosters,
+            "teams": teams,
+        }
+        self._loader = loader
+
+    def _get(self, attr: str) -> DataFrame:
+        frame = self._frames[attr]
+        if frame is None:
+            if self._loader is None:
+                raise ValueError(f"no {attr} table")
+            frame = self._loader(self._NAMES[attr])
+            self._frames[attr] = frame
+        return frame
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return self._get("deliveries")
+
+    @property
+    def matches(self) -> DataFrame:
+        return self._get("matches")
+
+    @property
+    def players(self) -> DataFrame:
+        return self._get("players")
+
+    @property
+    def rosters(self) -> DataFrame:
+        return self._get("rosters")
+
+    @property
+    def teams(self) -> DataFrame:
+        return self._get("teams")
 
 
 def load_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> Tables:
-    """All five tables of a table folder. Nothing is read until an action runs."""
-    return Tables(
-        deliveries=read_table(spark, base, "ball_by_ball", fmt),
-        matches=read_table(spark, base, "match_info", fmt),
-        players=read_table(spark, base, "player", fmt),
-        rosters=read_table(spark, base, "player_match", fmt),
-        teams=read_table(spark, base, "team", fmt),
-    )
+    """All five tables of a table folder, each read with its fixed schema when first used."""
+    return Tables(loader=lambda name: read_table(spark, base, name, fmt))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
