@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P
-from crease.plans import approx, batting, bowling, innings, matchups, reports, rosters as R, teams as T
+from crease.plans import approx, batting, bowling, innings, matchups, models, ratings, reports, similarity
+from crease.plans import rosters as R, teams as T
 from crease.sources.tables import Tables
 
 VIEW_NAMES = ("ball_by_ball", "match", "player", "player_match", "team")
@@ -55,7 +56,7 @@ def register_analysis_views(spark: SparkSession, tables: Tables, as_of: str | No
     return result
 
 
-def reports_for(tables: Tables, deduplicated: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every report, as a thunk, given the source tables and the written
     deduplicated delivery table."""
     t, dd = tables, deduplicated
@@ -112,6 +113,12 @@ def reports_for(tables: Tables, deduplicated: DataFrame) -> dict[str, Callable[[
         "delivery_key_conflicts": lambda: D.delivery_key_conflicts(t.deliveries),
         "orphan_deliveries": lambda: D.orphan_deliveries(t.deliveries, t.rosters),
         "duplicate_player_names": lambda: P.duplicate_player_names(t.players),
+        "venue_scoring": lambda: T.venue_scoring(t.matches, dd, already_distinct=True),
+        "season_batter_similarity": lambda: similarity.season_batter_similarity(dd, already_distinct=True),
+        "team_elo_ratings": lambda: ratings.team_elo_ratings(spark, t.matches, t.teams),
+        "match_outcome_model": lambda: models.match_outcome_model(t.matches),
+        "player_of_match_model": lambda: models.player_of_match_model(t.rosters, dd, already_distinct=True),
+        "wicket_probability_model": lambda: models.wicket_probability_model(dd, already_distinct=True),
     }
 
 
@@ -135,7 +142,7 @@ def full_analysis_run(
         return name, path
 
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        written = list(pool.map(write, reports_for(tables, deduplicated).items()))
+        written = list(pool.map(write, reports_for(spark, tables, deduplicated).items()))
     counts = [
         spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         for name, path in written
