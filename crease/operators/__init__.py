@@ -1,0 +1 @@
+"""DataFrame operators: filters, enrichments, joins, versions, merges and ordering."""

@@ -1,0 +1 @@
+"""Reports built from the operators, one module per subject."""

@@ -1,0 +1 @@
+"""Readers and writers: typed tables, CSV files and ingest with a quarantine."""
