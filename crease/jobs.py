@@ -436,11 +436,23 @@ def wicket_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.wicket_probability_model(load_tables(spark, tables_dir).deliveries)
 
 
+# Ratings, similarity and venue scores.
+
+
 def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return ratings.team_elo_ratings(spark, t.matches, t.teams)
 
 
+def season_batter_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.season_batter_similarity(load_tables(spark, tables_dir).deliveries)
+
+
+def venue_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return T.venue_scoring(t.matches, t.deliveries)
+
+
 # Single operators, each applied to its whole source table.
 
 
@@ -527,12 +539,3 @@ def handedness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def winning_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return attribution.winning_side(attribution.striker_deliveries(t.deliveries, t.rosters, t.players, t.matches))
-
-
-def season_batter_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.season_batter_similarity(load_tables(spark, tables_dir).deliveries)
-
-
-def venue_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
-    return T.venue_scoring(t.matches, t.deliveries)
