@@ -1,4 +1,7 @@
-"""Boundary cases of the column functions, with ANSI mode on and off."""
+"""Boundary cases of the column functions, with ANSI mode on and off.
+
+The names, teams and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

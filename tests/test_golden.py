@@ -1,4 +1,4 @@
-"""Reports on the hand-made dataset give the hand-computed values."""
+"""Reports on a small dataset made up for the tests give the hand-computed values."""
 
 from __future__ import annotations
 

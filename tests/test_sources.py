@@ -1,4 +1,7 @@
-"""Typed CSV reads, the lenient reader, and ingest with a quarantine."""
+"""Typed CSV reads, the lenient reader, and ingest with a quarantine.
+
+The CSV files and delivery rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
