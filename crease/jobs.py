@@ -234,6 +234,10 @@ def chase_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return innings.chase_progress(load_tables(spark, tables_dir).deliveries)
 
 
+def over_run_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return innings.over_run_rates(load_tables(spark, tables_dir).deliveries)
+
+
 # Teams and matches.
 
 

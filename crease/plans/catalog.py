@@ -93,6 +93,7 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "extras_breakdown": lambda: bowling.extras_breakdown(dd, already_distinct=True),
         "innings_progression": lambda: innings.innings_progression(dd, already_distinct=True),
         "chase_progress": lambda: innings.chase_progress(dd, already_distinct=True),
+        "over_run_rates": lambda: innings.over_run_rates(dd, already_distinct=True),
         "approx_innings_total_quantiles": lambda: approx.approx_innings_total_quantiles(dd, already_distinct=True),
         "approx_distinct_batters_per_season": lambda: approx.approx_distinct_batters_per_season(t.deliveries),
         "approx_top_batters": lambda: approx.approx_top_batters(t.deliveries),
