@@ -187,6 +187,10 @@ def player_form_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batting.player_form_rolling(load_tables(spark, tables_dir).deliveries)
 
 
+def batting_position_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batting.batting_position_stats(load_tables(spark, tables_dir).deliveries)
+
+
 def handedness_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return matchups.handedness_matchups(t.deliveries, t.players)

@@ -83,6 +83,7 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "boundary_counts": lambda: batting.boundary_counts(dd, already_distinct=True),
         "partnership_runs": lambda: batting.partnership_runs(dd, already_distinct=True),
         "player_form_rolling": lambda: batting.player_form_rolling(dd, already_distinct=True),
+        "batting_position_stats": lambda: batting.batting_position_stats(dd, already_distinct=True),
         "handedness_matchups": lambda: matchups.handedness_matchups(dd, t.players, already_distinct=True),
         "innings_bowling_scorecard": lambda: bowling.innings_bowling_scorecard(dd, already_distinct=True),
         "season_bowling_stats": lambda: bowling.season_bowling_stats(dd, already_distinct=True),
