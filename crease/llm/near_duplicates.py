@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from crease.llm.components import connected_components
 from crease.llm.tables import stored
@@ -131,14 +131,15 @@ def golay_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def linked(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that connect exactly the fingerprints that chains of near ones connect."""
+    """Links between near fingerprints that connect exactly those that all such links connect."""
     links, rest = [], prints
     while len(rest) > 1:
-        centre, reached, rest = rest[0], [rest[0]], rest[1:]
+        reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
-            near = np.bitwise_count(rest ^ reached.pop()) <= max_bits
+            at = reached.pop()
+            near = np.bitwise_count(rest ^ at) <= max_bits
             found = rest[near]
-            links += [(centre, other) for other in found]
+            links += [(at, other) for other in found]
             reached += list(found)
             rest = rest[~near]
     return links
@@ -160,14 +161,14 @@ def bucket_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndar
     return np.unique(np.concatenate(links), axis=0)
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints that connect all within ``max_bits`` of each other."""
-    keyed = prints.select("fingerprint", F.explode(golay_keys("fingerprint")).alias("bucket"))
-    sorted_keys = keyed.repartition("bucket").sortWithinPartitions("bucket")
+def links_in_buckets(keyed: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the near fingerprints of each ``bucket``; every ``fingerprint`` is in it once."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, held = np.empty(0, np.int64), np.empty(0, np.uint64)
         for batch in batches:
+            if not len(batch):
+                continue
             keys = np.concatenate([keys, batch["bucket"].to_numpy()])
             held = np.concatenate([held, batch["fingerprint"].to_numpy().view(np.uint64)])
             done = np.searchsorted(keys, keys[-1])  # the last bucket may go on in the next batch
@@ -177,7 +178,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         if len(keys):
             yield _as_batch(bucket_links(keys, held, max_bits))
 
-    return sorted_keys.mapInArrow(links, "a long, b long")
+    ordered = keyed.select("bucket", "fingerprint").repartition("bucket").sortWithinPartitions("bucket")
+    return ordered.mapInArrow(links, StructType([StructField("a", LongType()), StructField("b", LongType())]))
 
 
 def _as_batch(links: np.ndarray) -> pa.RecordBatch:
@@ -202,7 +204,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
     found = stored(fingerprints(docs, key, text, shingle_words), "fingerprints")
     distinct = stored(found.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
-    groups = connected_components(near_links(distinct.select("fingerprint"), max_bits), "a", "b")
+    keyed = distinct.select("fingerprint", F.explode(golay_keys("fingerprint")).alias("bucket"))
+    groups = connected_components(links_in_buckets(keyed, max_bits), "a", "b")
     named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.chat import format_conversations, read_back
 from crease.llm.contamination import with_contamination
 from crease.llm.credentials import find_credentials
 from crease.llm.language import learn_languages, with_language
+from crease.llm.lines import repeated_lines
 from crease.llm.mixing import mix_sources
 from crease.llm.near_duplicates import near_duplicate_groups
 from crease.llm.quality import measured, with_host_verdicts
+from crease.llm.repeats import without_repeats
 from crease.llm.sharding import assign_shards
 from crease.llm.tables import stored
 from crease.llm.words import word_count
@@ -44,6 +47,17 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left of every document without passages of 50 words that an earlier document has."""
+    cut = without_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that are near-duplicates of an earlier line."""
+    return repeated_lines(_table(spark, tables_dir, "documents"))
+
+
 def scan_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, with those that only one owner has and that look live.
 
@@ -86,3 +100,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept, given its own and its source's failures."""
     docs = measured(_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).drop("text")
     return with_host_verdicts(stored(docs, "document-measures")).drop("source")
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text."""
+    return read_back(format_conversations(conversations)).withColumnRenamed("conversation", "conv_id")
