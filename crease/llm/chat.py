@@ -36,9 +36,9 @@ class ChatTemplate:
 
     def escaped(self, text: Column, markers: list[str]) -> Column:
         """A text in which no marker occurs: backslashes are doubled and one more breaks up each marker."""
-        text = F.regexp_replace(text, r"\\", r"\\\\\\\\")
+        text = F.regexp_replace(text, r"\\", r"\\\\")
         for marker in markers:
-            text = F.regexp_replace(text, f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})", r"\\\\")
+            text = F.regexp_replace(text, f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})", r"\\")
         return text
 
 

@@ -83,17 +83,24 @@ def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
 
 
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
-    """The beta prior of the hosts' failure rates, worth at least one and at most a million documents."""
-    rate = F.col("n_failed") / F.col("n_docs")
-    spread = counts.agg(
-        F.sum("n_failed") / F.sum("n_docs"), F.var_pop(rate), F.avg(1 / F.col("n_docs"))
+    """The beta prior of the hosts' failure rates.
+
+    Its strength comes from the correlation of failures within a host, by
+    analysis of variance: what hosts differ by, beyond chance. It is worth at
+    least one document and at most a million.
+    """
+    n, failed = F.col("n_docs"), F.col("n_failed")
+    hosts, docs, squares, failures, between = counts.agg(
+        F.count("*"), F.sum(n), F.sum(n.cast("double") * n), F.sum(failed), F.sum(failed.cast("double") * failed / n)
     ).first()
-    if spread[0] is None:
-        return 1.0, 1.0
-    mean = min(max(spread[0], 1e-6), 1 - 1e-6)
-    noise = mean * (1 - mean) * spread[2]
-    between = max(spread[1] - noise, 1e-12)
-    strength = min(max(mean * (1 - mean) / between - 1, 1.0), 1e6)
+    if not failures or failures == docs:
+        return (0.5, 0.5) if not docs else (failures / docs, 1 - failures / docs)
+    mean = failures / docs
+    noise = hosts - 1
+    spread = docs - squares / docs - noise
+    excess = (between - docs * mean * mean) / (mean * (1 - mean)) - noise
+    correlation = min(max(excess / spread, 1e-6), 0.5) if spread > 0 else 0.5
+    strength = (1 - correlation) / correlation
     return mean * strength, (1 - mean) * strength
 
 
