@@ -10,10 +10,12 @@ DataFrames. Nothing here collects data to the driver.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
-from crease.operators.merge import merge_by_key, merge_latest, write_snapshot
+from crease.operators.merge import merge_by_key, merge_into, merge_latest
 from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, ratings, reports, similarity
 from crease.plans import rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
@@ -343,77 +345,66 @@ def ingest_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "team")
 
 
-# Keyed merges: the whole table is merged into an empty target, then merged
-# again (a replay), and the second snapshot is returned.
-
-
-def _merge_twice(spark: SparkSession, name: str, updates: DataFrame, merge) -> DataFrame:
-    root = work_dir(spark, name)
-    first = merge(None, updates)
-    write_snapshot(first, f"{root}/snapshot-1")
-    current = spark.read.schema(updates.schema).parquet(f"{root}/snapshot-1")
-    write_snapshot(merge(current, updates), f"{root}/snapshot-2")
-    return spark.read.schema(updates.schema).parquet(f"{root}/snapshot-2")
+# Keyed merges of a table folder's rows into a stored table. Without ``out``, a
+# new table is made; give the same ``out`` again to merge the next batch into it.
 
 
-def upsert_match_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_match_info(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     updates = load_tables(spark, tables_dir).matches
-    return _merge_twice(spark, "upsert-match-info", updates, lambda t, u: merge_latest(t, u, "match_id", "match_sk"))
+    merge = partial(merge_latest, key="match_id", version="match_sk")
+    return merge_into(out or work_dir(spark, "matches"), updates, "match_id", merge)
 
 
-def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_players(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     updates = load_tables(spark, tables_dir).players
-    return _merge_twice(spark, "upsert-players", updates, lambda t, u: merge_latest(t, u, "player_id", "player_sk"))
+    merge = partial(merge_latest, key="player_id", version="player_sk")
+    return merge_into(out or work_dir(spark, "players"), updates, "player_id", merge)
 
 
-def upsert_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     updates = load_tables(spark, tables_dir).deliveries
-    return _merge_twice(spark, "upsert-deliveries", updates, lambda t, u: merge_by_key(t, u, list(DELIVERY_KEY)))
+    return merge_into(out or work_dir(spark, "deliveries"), updates, "match_id", partial(merge_by_key, key=list(DELIVERY_KEY)))
 
 
-# Streams over the delivery files. Each job runs its stream to the end of the
-# available input (trigger available-now), restarts it once from the same
-# checkpoint to show that a restart replays nothing, and returns the result.
+# Streams over the delivery files. Each job reads all input there is and ends.
+# ``out`` is the folder of its result and its progress: called again with the
+# same folder, it goes on where it stopped and reads new files only. Without
+# ``out``, it starts anew.
 
 
 def _delivery_source(tables_dir: str) -> str:
-    return f"{tables_dir.rstrip('/')}/ball_by_ball*.parquet"
-
-
-def _run_distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    root = work_dir(spark, name)
-    for _ in range(2):
-        stream = S.delivery_stream(spark, _delivery_source(tables_dir))
-        S.run_to_end(S.start_distinct_sink(stream, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.schema(BALL_BY_BALL).parquet(f"{root}/table")
+    """A pattern for the delivery table alone; streams take a single file only as a pattern."""
+    return f"{tables_dir.rstrip('/')}/[b]all_by_ball.parquet"
 
 
-def resumable_delivery_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_distinct(spark, tables_dir, "resumable-delivery-ingest")
+def resumable_delivery_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "delivery-ingest")
+    stream = S.delivery_stream(spark, _delivery_source(tables_dir))
+    S.run_to_end(S.start_distinct_sink(stream, f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.schema(BALL_BY_BALL).parquet(f"{out}/table")
 
 
-def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_distinct(spark, tables_dir, "stream-dedup-deliveries")
+def stream_dedup_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return resumable_delivery_ingest(spark, tables_dir, out)
 
 
-def _run_changelog(spark: SparkSession, tables_dir: str, name: str, build, key: list[str]) -> DataFrame:
-    root = work_dir(spark, name)
-    for _ in range(2):
-        stream = S.delivery_stream(spark, _delivery_source(tables_dir))
-        S.run_to_end(S.start_changelog(build(stream), f"{root}/changelog", f"{root}/checkpoint"))
-    return S.read_changelog(spark, f"{root}/changelog", key)
+def _run_changelog(spark: SparkSession, tables_dir: str, out: str | None, build, key: list[str]) -> DataFrame:
+    out = out or work_dir(spark, "live-totals")
+    stream = S.delivery_stream(spark, _delivery_source(tables_dir))
+    S.run_to_end(S.start_changelog(build(stream), f"{out}/changelog", f"{out}/checkpoint"))
+    return S.read_changelog(spark, f"{out}/changelog", key)
 
 
-def live_innings_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_changelog(spark, tables_dir, "live-innings-scoreboard", S.innings_scoreboard, ["match_id", "innings_no"])
+def live_innings_scoreboard(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return _run_changelog(spark, tables_dir, out, S.innings_scoreboard, ["match_id", "innings_no"])
 
 
-def live_batter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_changelog(spark, tables_dir, "live-batter-totals", S.batter_totals, ["player_id", "season"])
+def live_batter_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return _run_changelog(spark, tables_dir, out, S.batter_totals, ["player_id", "season"])
 
 
-def live_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_changelog(spark, tables_dir, "live-match-status", S.match_status, ["match_id"])
+def live_match_status(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return _run_changelog(spark, tables_dir, out, S.match_status, ["match_id"])
 
 
 # Views and the end-to-end run.

@@ -5,10 +5,11 @@ filtered fact table of a few hundred thousand wide rows can look smaller
 than the broadcast threshold and be broadcast to every task – the wrong
 side. The dimensions joined to deliveries (roster rows with names, teams and
 results) grow with the number of matches, so they cannot be broadcast
-blindly either. :func:`broadcast_if_small` settles it with a measured bound:
-it counts the dimension's rows, stopping as soon as the bound is passed, and
-marks it for broadcast only when it fits. Beyond the bound the join is left
-to Spark's shuffle joins, with adaptive execution splitting skewed keys.
+blindly either. :func:`broadcast_if_small` settles it before anything is
+joined: it counts the stored table that gives the dimension its rows, which
+for Parquet takes little more than reading the files' footers, and marks the
+dimension for broadcast only when that fits. Beyond the bound the join is
+left to Spark's shuffle joins, with adaptive execution splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, *sources: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if its ``sources`` have at most ``max_rows`` rows each, else ``df`` unchanged.
 
-    The count reads at most ``max_rows + 1`` rows' worth of work from a
-    large input before it stops, so the check stays cheap when it fails.
+    ``sources`` are the stored tables that ``df`` is joined from (``df`` itself
+    if none are given); only they are counted.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    small = all(source.count() <= max_rows for source in sources or (df,))
+    return F.broadcast(df) if small else df

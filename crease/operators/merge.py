@@ -8,17 +8,27 @@ acceptable). Both rules are associative, commutative and idempotent, so
 batches can arrive in any order or be replayed after a failure without
 changing the result.
 
-Tables are written as immutable snapshots: a merge reads the current
-snapshot and writes the next one to a new folder, so a reader never sees a
-half-written table and a failed merge leaves the current snapshot intact.
+A stored table is cut into parts by a hash of its first key column. A merge
+reads and rewrites only the parts that the batch touches: each is written as a
+new version beside the old one, and readers take the newest version of every
+part. Files are never changed or removed, so a reader sees either the old or
+the new state of a part, and a failed merge leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from crease.operators.versions import latest_versions, one_row_per_key
 
+PART, VERSION = "part", "part_version"
+
 
 def merge_latest(target: DataFrame | None, updates: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key`` over target and updates: the row with the largest ``version``.
@@ -36,6 +46,43 @@ def merge_by_key(target: DataFrame | None, updates: DataFrame, key: list[str]) -
     return one_row_per_key(combined, key)
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a snapshot to a new folder; an existing folder is an error, never overwritten."""
-    df.write.mode("errorifexists").parquet(path)
+def _newest(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[int, int]]:
+    """All files of a stored table, and the newest version of each part (at most one entry per part)."""
+    parts = StructType([*schema.fields, StructField(PART, IntegerType()), StructField(VERSION, LongType())])
+    try:
+        files = spark.read.schema(parts).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], parts), {}
+    return files, {row[PART]: row["newest"] for row in files.groupBy(PART).agg(F.max(VERSION).alias("newest")).collect()}
+
+
+def _only(versions: dict[int, int]) -> Column:
+    """Chooses files by part and version, so that no others are opened."""
+    return reduce(Column.__or__, ((F.col(PART) == p) & (F.col(VERSION) == v) for p, v in versions.items()), F.lit(False))
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a table kept by :func:`merge_into`."""
+    files, newest = _newest(spark, path, schema)
+    return files.where(_only(newest)).drop(PART, VERSION)
+
+
+def merge_into(
+    path: str, updates: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame], parts: int = 64
+) -> DataFrame:
+    """Merge a batch into the table at ``path``, which may not exist yet, and return the table.
+
+    ``key`` is the column whose hash chooses a row's part; rows that ``merge``
+    compares must agree in it. ``parts`` must stay the same for a table; choose
+    it so that a part is a few files. One writer at a time.
+    """
+    spark, schema = updates.sparkSession, updates.schema
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    touched = [row[0] for row in updates.select(part).distinct().collect()]
+    files, newest = _newest(spark, path, schema)
+    current = files.where(_only({p: newest[p] for p in touched if p in newest})).drop(PART, VERSION)
+    merged = merge(current, updates).withColumns({PART: part, VERSION: F.lit(max(newest.values(), default=0) + 1)})
+    merged.repartition(PART).write.mode("append").partitionBy(PART, VERSION).parquet(path)
+    return read_merged(spark, path, schema)

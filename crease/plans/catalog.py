@@ -76,6 +76,8 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "team_season_wins": lambda: M.team_season_wins(t.matches),
         "country_performance": lambda: M.country_performance(t.matches),
         "striker_deliveries": lambda: attribution.striker_deliveries(t.deliveries, t.rosters, t.players, t.matches),
+        "bowler_deliveries": lambda: attribution.bowler_deliveries(t.deliveries, t.rosters, t.players),
+        "match_preview": lambda: reports.match_preview(t.matches),
         "season_batting_stats": lambda: batting.season_batting_stats(dd, already_distinct=True),
         "player_career_batting": lambda: batting.player_career_batting(dd, t.players, already_distinct=True),
         "innings_batting_scorecard": lambda: batting.innings_batting_scorecard(dd, already_distinct=True),

@@ -10,6 +10,7 @@ setting (a laptop, a test run) gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,7 +48,7 @@ def build_session(
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.match(r"local(\[|$)", spark.sparkContext.master) is not None
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -7,7 +7,10 @@
   ``3/4/2020`` date) into NULL.
 * :func:`read_csv_lenient` – reads every column as text and converts it in
   one projection: booleans also accept ``1``/``0``, and dates try each of the
-  caller's formats in turn. Anything still unparseable becomes NULL.
+  caller's formats in turn. Anything still unparseable becomes NULL, and the
+  row's original text can be kept beside it.
+
+The ``scan_*`` readers are lenient unless told otherwise.
 """
 
 from __future__ import annotations
@@ -46,17 +49,19 @@ def _to_date(text: Column, formats: Sequence[str]) -> Column:
 
 
 def read_csv_lenient(
-    spark: SparkSession, path: str, table: str, date_formats: Sequence[str] = (ISO_DATE,)
+    spark: SparkSession, path: str, table: str, date_formats: Sequence[str] = (ISO_DATE,), unread: str | None = None
 ) -> DataFrame:
     """Typed read that also accepts 0/1 booleans and the listed date formats.
 
     Day-first and month-first dates cannot be told apart, so only the
-    formats the caller lists are tried, in order.
+    formats the caller lists are tried, in order. A column named ``unread`` is
+    added on request: the original line of rows with a value that could not be
+    read, else NULL.
     """
     schema = SCHEMAS[table]
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = spark.read.schema(as_text).option("header", True).option("enforceSchema", True).csv(path)
-    converted = []
+    converted, failed = [], F.lit(False)
     for field in schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, BooleanType):
@@ -68,6 +73,9 @@ def read_csv_lenient(
         else:
             value = c.try_cast(field.dataType)
         converted.append(value.alias(field.name))
+        failed = failed | (value.isNull() & (F.trim(c) != ""))
+    if unread:
+        converted.append(F.when(failed, F.to_csv(F.struct(*as_text.fieldNames()))).alias(unread))
     return raw.select(*converted)
 
 
@@ -78,35 +86,35 @@ def _scan(spark: SparkSession, path: str, table: str, lenient: bool, date_format
 
 
 def scan_deliveries(
-    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+    spark: SparkSession, path: str, lenient: bool = True, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> DataFrame:
     """Delivery CSV files with the fixed 48-column schema."""
     return _scan(spark, path, "ball_by_ball", lenient, date_formats)
 
 
 def scan_matches(
-    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+    spark: SparkSession, path: str, lenient: bool = True, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> DataFrame:
     """Match CSV files with the fixed 17-column schema."""
     return _scan(spark, path, "match_info", lenient, date_formats)
 
 
 def scan_players(
-    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+    spark: SparkSession, path: str, lenient: bool = True, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> DataFrame:
     """Player CSV files with the fixed 7-column schema."""
     return _scan(spark, path, "player", lenient, date_formats)
 
 
 def scan_player_matches(
-    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+    spark: SparkSession, path: str, lenient: bool = True, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> DataFrame:
     """Roster CSV files with the fixed 22-column schema; the key stays decimal(10,0)."""
     return _scan(spark, path, "player_match", lenient, date_formats)
 
 
 def scan_teams(
-    spark: SparkSession, path: str, lenient: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+    spark: SparkSession, path: str, lenient: bool = True, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> DataFrame:
     """Team CSV files with the fixed 3-column schema."""
     return _scan(spark, path, "team", lenient, date_formats)

@@ -3,7 +3,9 @@
 An ingest reads the raw files with the table's fixed schema, tests each row,
 and writes every row exactly once to one output folder partitioned by
 ``ingest_status``: ``ingest_status=valid`` is the typed table and
-``ingest_status=quarantine`` holds the rejected rows unchanged. One scan and
+``ingest_status=quarantine`` holds the rejected rows unchanged. A CSV row with
+a value that cannot be read is rejected too, and its original line is kept in
+``source_text``. One scan and
 one write, no shuffle: the output plus the quarantine equal the input as a
 multiset by construction, and nothing is merged, reordered or dropped.
 """
@@ -18,10 +20,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crease.schemas import SCHEMAS
 from crease.sources.csv import ISO_DATE, read_csv_lenient, read_csv_typed
+from crease.sources.tables import read_parquet
 
 STATUS = "ingest_status"
 VALID = "valid"
 QUARANTINE = "quarantine"
+SOURCE_TEXT = "source_text"
 
 
 def _non_null(*cols: str) -> Column:
@@ -60,27 +64,36 @@ def read_raw(
     table: str,
     path: str,
     fmt: str = "parquet",
-    lenient: bool = False,
+    lenient: bool = True,
     date_formats: Sequence[str] = (ISO_DATE,),
 ) -> DataFrame:
     """Typed read of raw files with the table's fixed schema.
 
-    CSV columns bind by position with a header row, so a header spelled
-    otherwise still maps to the schema's names. ``lenient`` CSV reads also
-    accept 0/1 booleans and the listed date formats.
+    CSV columns, and those of the team table in any format, bind by position,
+    so a header spelled otherwise still maps to the schema's names; other
+    Parquet columns bind by name, and a missing one is an error. ``lenient``
+    CSV reads also accept 0/1 booleans and the listed date formats, and keep
+    the line of a row they could not read in ``source_text``.
     """
     schema = SCHEMAS[table]
+    if fmt == "parquet" and table == "team":
+        found = spark.read.parquet(path)
+        if len(found.columns) != len(schema):
+            raise ValueError(f"{path} has {len(found.columns)} columns, not {len(schema)}")
+        return found.toDF(*schema.fieldNames()).select(*(F.col(f.name).cast(f.dataType) for f in schema))
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return read_parquet(spark, path, schema)
     if fmt == "csv":
         if lenient:
-            return read_csv_lenient(spark, path, table, date_formats)
+            return read_csv_lenient(spark, path, table, date_formats, unread=SOURCE_TEXT)
         return read_csv_typed(spark, path, table)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
 def with_status(raw: DataFrame, table: str) -> DataFrame:
     valid = F.coalesce(validity(table), F.lit(False))
+    if SOURCE_TEXT in raw.columns:
+        valid = valid & F.col(SOURCE_TEXT).isNull()
     return raw.withColumn(STATUS, F.when(valid, F.lit(VALID)).otherwise(F.lit(QUARANTINE)))
 
 
@@ -90,7 +103,7 @@ def ingest(
     source: str,
     out: str,
     fmt: str = "parquet",
-    lenient: bool = False,
+    lenient: bool = True,
     date_formats: Sequence[str] = (ISO_DATE,),
 ) -> DataFrame:
     """Ingest ``source`` into ``out`` and return the typed table (valid rows).
@@ -102,20 +115,19 @@ def ingest(
     return read_ingested(spark, table, out)
 
 
-def _status_schema(table: str) -> StructType:
-    return StructType([*SCHEMAS[table].fields, StructField(STATUS, StringType(), True)])
-
-
 def _read_status(spark: SparkSession, table: str, out: str, status: str) -> DataFrame:
-    df = spark.read.schema(_status_schema(table)).parquet(out)
+    added = [StructField(SOURCE_TEXT, StringType(), True), StructField(STATUS, StringType(), True)]
+    df = spark.read.schema(StructType([*SCHEMAS[table].fields, *added])).parquet(out)
     return df.where(F.col(STATUS) == status).drop(STATUS)
 
 
 def read_ingested(spark: SparkSession, table: str, out: str) -> DataFrame:
     """The typed table written by :func:`ingest` (only its valid partition is read)."""
-    return _read_status(spark, table, out, VALID)
+    return _read_status(spark, table, out, VALID).drop(SOURCE_TEXT)
 
 
-def read_quarantine(spark: SparkSession, table: str, out: str) -> DataFrame:
-    """The rejected rows written by :func:`ingest`, unchanged."""
-    return _read_status(spark, table, out, QUARANTINE)
+def read_quarantine(spark: SparkSession, table: str, out: str, with_text: bool = False) -> DataFrame:
+    """The rejected rows written by :func:`ingest`, unchanged, on request with
+    the original line of those that could not be read in ``source_text``."""
+    rejected = _read_status(spark, table, out, QUARANTINE)
+    return rejected if with_text else rejected.drop(SOURCE_TEXT)

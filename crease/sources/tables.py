@@ -1,10 +1,10 @@
 """Typed reads of the five cricket tables.
 
 A table folder holds one dataset per table, named ``<table>.parquet`` (a
-file or a folder of part files). Reads always bind the fixed schema from
-:mod:`crease.schemas`, so a renamed or retyped column fails at read time
-instead of giving silent NULLs, and Parquet column pruning and filter
-pushdown apply to every query built on top.
+file or a folder of part files). Reads bind the fixed schema from
+:mod:`crease.schemas` by name. Spark would fill a column that the files lack
+with NULLs, so a missing or renamed column is an error here. Parquet column
+pruning and filter pushdown apply to every query built on top.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crease.schemas import SCHEMAS
 
@@ -20,11 +21,20 @@ def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
     return f"{base.rstrip('/')}/{name}{suffix}"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet files with a fixed schema; a column that they lack is an error."""
+    found = {name.lower() for name in spark.read.parquet(path).columns}
+    missing = [name for name in schema.fieldNames() if name.lower() not in found]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table from a table folder with its fixed schema."""
     schema = SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(table_path(base, name))
+        return read_parquet(spark, table_path(base, name), schema)
     if fmt == "csv":
         return spark.read.schema(schema).option("header", True).csv(table_path(base, name, ".csv"))
     raise ValueError(f"unsupported format {fmt!r}")

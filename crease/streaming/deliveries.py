@@ -17,22 +17,31 @@ micro-batch's changed rows, tagged with the batch id, to a changelog;
 batch writes rows equal to those already there, so the compacted result is
 unchanged.
 
-With the RocksDB state store provider (``spark.sql.streaming.stateStore.
-providerClass``) the deduplication state lives on executor disk rather than
-the JVM heap, which is what lets it grow with the data.
+The deduplication state grows with the data, so every stream here starts
+with the RocksDB state store, which keeps it on executor disk and not in the
+JVM heap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crease.functions.columns import count_if, is_legal, is_wicket
 from crease.operators.versions import latest_versions
 from crease.schemas import BALL_BY_BALL
+from crease.session import DEFAULT_CONF
 
 BATCH_ID = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    spark = SparkSession.active()
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(path)
 
 
 def delivery_stream(
@@ -55,9 +64,7 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
 
 def start_distinct_sink(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each new distinct row to a Parquet table at ``out``."""
-    writer = distinct_rows(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(out)
+    return _start(distinct_rows(stream).writeStream.format("parquet"), checkpoint, available_now, out)
 
 
 def innings_scoreboard(stream: DataFrame) -> DataFrame:
@@ -110,9 +117,7 @@ def start_changelog(aggregate: DataFrame, out: str, checkpoint: str, available_n
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
 
-    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(aggregate.writeStream.outputMode("update").foreachBatch(append_batch), checkpoint, available_now)
 
 
 def read_changelog(spark: SparkSession, out: str, key: list[str]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
-from crease.operators.merge import merge_by_key, merge_latest
+from crease.operators.merge import merge_by_key, merge_into, merge_latest, read_merged
 from crease.operators.versions import latest_match_versions
 from crease.sources.tables import read_table
 
@@ -33,3 +36,26 @@ def test_merge_by_key_keeps_one_input_row_per_key(spark, sf001):
     assert merged.count() == deliveries.select(*key).distinct().count()
     assert merged.exceptAll(deliveries).count() == 0
     assert same(merge_by_key(merged, deliveries, key), merged)
+
+
+def test_merge_rewrites_only_the_part_it_touches(spark, sf0001, tmp_path):
+    deliveries = read_table(spark, sf0001, "ball_by_ball")
+    key = ["match_id", "innings_no", "over_id", "ball_id"]
+    merge = partial(merge_by_key, key=key)
+    table = str(tmp_path / "deliveries")
+
+    def files() -> dict[Path, int]:
+        return {path: path.stat().st_mtime_ns for path in Path(table).rglob("part-*.parquet")}
+
+    assert same(merge_into(table, deliveries, "match_id", merge), merge(None, deliveries))
+    before = files()
+    one = deliveries.agg(F.max("match_id")).first()[0]
+    changed = deliveries.where(F.col("match_id") == one).withColumn("runs_scored", F.lit(99))
+    merged = merge_into(table, changed, "match_id", merge)
+    assert same(merged, merge(merge(None, deliveries), changed))
+    after = files()
+    assert before.items() <= after.items()
+    assert len({path.parent.parent.name for path in after.keys() - before.keys()}) == 1
+    replayed = merge_into(table, changed, "match_id", merge)
+    assert same(replayed, merge(merge(None, deliveries), changed))
+    assert same(read_merged(spark, table, deliveries.schema), replayed)

@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from crease import jobs
 
@@ -55,3 +56,12 @@ def test_top_economical_bowlers_is_a_top_k(spark, sf0001):
 def test_latest_versions_are_an_aggregate_not_a_window(spark, sf0001):
     plan = plan_text(jobs.latest_match_versions(spark, sf0001))
     assert "max_by" in plan and "Window" not in plan
+
+
+def test_sizes_are_known_before_anything_is_joined(spark, sf0001, monkeypatch):
+    counted = []
+    count = DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda df: counted.append(plan_text(df)) or count(df))
+    jobs.striker_deliveries(spark, sf0001)
+    jobs.bowler_deliveries(spark, sf0001)
+    assert counted and not any("Join" in plan for plan in counted)

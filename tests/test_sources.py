@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from crease.schemas import BALL_BY_BALL, TEAM
-from crease.sources.csv import read_csv_inferred, read_csv_lenient, read_csv_typed
+from crease.sources.csv import read_csv_inferred, read_csv_lenient, read_csv_typed, scan_players
 from crease.sources.ingest import ingest, read_quarantine
 from crease.sources.tables import read_table
 from tests.golden import frame
@@ -109,3 +111,29 @@ def test_lenient_ingest_of_csv_reads_numeric_flags(spark):
     row = typed.collect()
     assert len(row) == 1 and row[0]["bowler_wicket"] is True and str(row[0]["match_date"]) == "2020-03-04"
     assert read_quarantine(spark, "ball_by_ball", out).count() == 1
+
+
+def test_missing_column_is_an_error(spark, tmp_path):
+    spark.range(2).selectExpr("id AS player_sk", "id AS player").write.parquet(f"{tmp_path}/player.parquet")
+    with pytest.raises(ValueError, match="player_id"):
+        read_table(spark, str(tmp_path), "player")
+
+
+def test_team_columns_bind_by_position(spark, tmp_path):
+    spark.createDataFrame([(0, 1, "Kings")], "sk int, id long, club string").write.parquet(f"{tmp_path}/team.parquet")
+    typed = ingest(spark, "team", f"{tmp_path}/team.parquet", f"{tmp_path}/out")
+    assert typed.schema == TEAM and [tuple(r) for r in typed.collect()] == [(0, 1, "Kings")]
+
+
+def test_scans_read_the_callers_dates_by_default(spark, tmp_path):
+    path = write_text(str(tmp_path), "p.csv", "a,b,c,d,e,f,g\n1,2,Rao,31/12/1990,,,India\n")
+    assert str(scan_players(spark, path, date_formats=("d/M/yyyy",)).first()["dob"]) == "1990-12-31"
+
+
+def test_unreadable_csv_rows_are_set_aside_with_their_text(spark, tmp_path):
+    lines = "player_sk,player_id,player_name,dob,batting_hand,bowling_skill,country_name\n1,2,Rao,1990-12-31,,,India\n3,4,Sen,soon,,,India\n5,x,Das,,,,\n"
+    path = write_text(str(tmp_path), "p.csv", lines)
+    typed = ingest(spark, "player", path, f"{tmp_path}/out", fmt="csv")
+    assert [r["player_id"] for r in typed.collect()] == [2]
+    rejected = read_quarantine(spark, "player", f"{tmp_path}/out", with_text=True).orderBy("player_sk").collect()
+    assert [r["source_text"] for r in rejected] == ["3,4,Sen,soon,,,India", "5,x,Das,,,,"]

@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from crease import jobs
 from crease.operators.deliveries import distinct_deliveries
 from crease.plans.batting import season_batting_stats
+from crease.schemas import BALL_BY_BALL
 from crease.sources.tables import read_table
 from crease.streaming import deliveries as S
+from tests.golden import frame
 
 
 def same(a, b) -> bool:
@@ -50,7 +54,7 @@ def test_batter_totals_equal_season_batting_stats(spark, sf0001):
     assert same(live, batch)
 
 
-def test_scoreboard_and_status_count_distinct_rows(spark, sf0001):
+def test_status_counts_distinct_rows(spark, sf0001):
     source, deliveries = split_into_files(spark, sf0001)
     root = tempfile.mkdtemp(prefix="crease-stream-")
     stream = S.delivery_stream(spark, source, max_files_per_trigger=1)
@@ -64,3 +68,28 @@ def test_scoreboard_and_status_count_distinct_rows(spark, sf0001):
     )
     assert same(status.select("match_id", "innings_no", "over_id", "ball_id"),
                 last.select("match_id", "p.innings_no", "p.over_id", "p.ball_id"))
+
+
+COLUMNS = ["match_id", "innings_no", "over_id", "ball_id", "striker", "runs_scored", "extra_runs", "wides", "noballs", "out_type", "player_out"]
+# Made-up balls; the second file repeats one of the first and brings a late one.
+FIRST = [(1, 1, 1, 1, 5, 4, 0, 0, 0, None, None), (1, 1, 1, 2, 5, 0, 1, 1, 0, None, None), (1, 1, 2, 1, 6, 0, 0, 0, 0, "bowled", 6)]
+SECOND = [(1, 1, 1, 1, 5, 4, 0, 0, 0, None, None), (1, 1, 1, 3, 5, 6, 0, 0, 0, None, None), (1, 2, 1, 1, 7, None, 0, 0, 0, "retired hurt", 7)]
+
+
+@pytest.mark.parametrize("job", [jobs.resumable_delivery_ingest, jobs.live_innings_scoreboard])
+def test_job_called_again_reads_only_new_files(spark, tmp_path, job):
+    table, out = tmp_path / "ball_by_ball.parquet", str(tmp_path / "out")
+    other = tmp_path / "ball_by_ball_old.parquet"
+    frame(spark, BALL_BY_BALL, COLUMNS, [(9, *row[1:]) for row in FIRST]).write.parquet(str(other))
+    frame(spark, BALL_BY_BALL, COLUMNS, FIRST).coalesce(1).write.parquet(str(table))
+    first = job(spark, str(tmp_path), out).collect()
+    for path in table.glob("part-*"):
+        path.write_bytes(b"no longer readable")
+    frame(spark, BALL_BY_BALL, COLUMNS, SECOND).coalesce(1).write.mode("append").parquet(str(table))
+    second = job(spark, str(tmp_path), out).collect()
+    assert job(spark, str(tmp_path), out).count() == len(second)
+    if job is jobs.resumable_delivery_ingest:
+        assert sorted(r["ball_id"] for r in first) == [1, 1, 2] and len(second) == 5
+    else:
+        assert [tuple(r) for r in first] == [(1, 1, 5, 1, 2, 2)]
+        assert sorted(map(tuple, second)) == [(1, 1, 11, 1, 3, 2), (1, 2, 0, 0, 1, 1)]
