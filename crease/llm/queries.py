@@ -35,9 +35,16 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document enter a mix of one and a half times the corpus with sources weighed 3, 1, 2."""
+    """How many words of every document enter a mix of one and a half times the corpus with sources weighed 3, 1, 2.
+
+    Where a source is not taken whole, documents labelled as good are twice as
+    likely to be drawn as unlabelled ones, and those labelled as bad half as likely.
+    """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    mixed = mix_sources(stored(docs, "document-sizes"), F.col("size"))
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    weighed = docs.join(labels, "doc_id", "left").withColumn("quality", weight)
+    mixed = mix_sources(stored(weighed, "document-sizes"), F.col("size"), quality=F.col("quality"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
