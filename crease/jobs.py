@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
 from crease.operators.merge import merge_by_key, merge_into, merge_latest
-from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, ratings, reports, similarity
+from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, performance, ratings, reports, similarity
 from crease.plans import rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
 from crease.session import work_dir
@@ -435,6 +435,34 @@ def wicket_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.wicket_probability_model(load_tables(spark, tables_dir).deliveries)
 
 
+# Match-ups, wickets, performances, landmarks and the check of results.
+
+
+def batter_bowler_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return performance.batter_bowler_matchups(t.deliveries)
+
+
+def fall_of_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return performance.fall_of_wickets(t.deliveries)
+
+
+def player_match_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return performance.player_match_performance(t.rosters, t.deliveries)
+
+
+def player_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return performance.player_milestones(t.deliveries)
+
+
+def match_result_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return performance.match_result_audit(t.matches, t.deliveries)
+
+
 # Ratings, similarity and venue scores.
 
 
