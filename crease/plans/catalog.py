@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P
-from crease.plans import approx, batting, bowling, innings, matchups, models, ratings, reports, similarity
+from crease.plans import approx, batting, bowling, innings, matchups, models, performance, ratings, reports, similarity
 from crease.plans import rosters as R, teams as T
 from crease.sources.tables import Tables
 
@@ -100,6 +100,11 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "approx_innings_total_quantiles": lambda: approx.approx_innings_total_quantiles(dd, already_distinct=True),
         "approx_distinct_batters_per_season": lambda: approx.approx_distinct_batters_per_season(t.deliveries),
         "approx_top_batters": lambda: approx.approx_top_batters(t.deliveries),
+        "batter_bowler_matchups": lambda: performance.batter_bowler_matchups(dd, already_distinct=True),
+        "fall_of_wickets": lambda: performance.fall_of_wickets(dd, already_distinct=True),
+        "player_match_performance": lambda: performance.player_match_performance(t.rosters, dd, already_distinct=True),
+        "player_milestones": lambda: performance.player_milestones(dd, already_distinct=True),
+        "match_result_audit": lambda: performance.match_result_audit(t.matches, dd, already_distinct=True),
         "team_season_standings": lambda: T.team_season_standings(t.matches, t.teams),
         "head_to_head": lambda: T.head_to_head(t.matches),
         "venue_toss_impact": lambda: reports.venue_toss_impact(t.matches),
