@@ -13,14 +13,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from crease.llm.tables import packed, stored, unpacked
 from crease.llm.words import WordHashes, covered, ngram_hashes, utf8
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 SYMBOLS = b"#*$%&|<>"
 WHITESPACE = b" \t\n\v\f\r"
 #: The second and later bytes of a character in UTF-8.
 CONTINUATION = bytes(range(0x80, 0xC0))
 
 
-def measure(text: bytes, hashes: WordHashes) -> tuple[int, int, int, int, int]:
+def measure(text: bytes, hashes: WordHashes) -> tuple[int, ...]:
     """The measures of one text, in the order of ``MEASURES``."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -32,6 +32,7 @@ def measure(text: bytes, hashes: WordHashes) -> tuple[int, int, int, int, int]:
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         int(covered(counts[which] > 1, 3, len(words)).sum()),
+        len(lines),
     )
 
 
@@ -43,22 +44,31 @@ def text_measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(column) for column in rows.T], list(MEASURES))
 
 
-def measured(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
-    """``docs`` with its text measures and ``base_failed``.
+def measured(
+    docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_percent: int = 50, max_symbol_percent: int = 10, max_dup_line_percent: int = 35
+) -> DataFrame:
+    """``docs`` with its text measures, ``base_failed`` and ``failed``.
 
     * ``n_words``: words; ``word_chars``: characters in words
     * ``n_symbols``: characters of ``#*$%&|<>``
     * ``n_dup_lines``: lines with a word that equal an earlier line
     * ``n_repeat_words``: words in three-word windows that the text has twice or more
+    * ``n_lines``: lines with a word
     * ``base_failed``: fewer than ``min_words`` words, or more than
       ``max_repeat_percent`` percent of them repeated
+    * ``failed``: ``base_failed``, or more than ``max_symbol_percent`` symbols
+      per hundred words, or more than ``max_dup_line_percent`` percent of the
+      lines repeated; one repeated line of three is still accepted
 
     A null text measures as an empty one. Columns of ``docs`` with these names
     are replaced.
     """
     found = packed(docs, measures=text_measures(F.col(f"`{text}`"))).select("row", "measures.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return unpacked(found.withColumn("base_failed", failed), (*MEASURES, "base_failed"))
+    symbols = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
+    lines = 100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines")
+    judged = found.withColumn("base_failed", failed).withColumn("failed", failed | symbols | lines)
+    return unpacked(judged, (*MEASURES, "base_failed", "failed"))
 
 
 def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
@@ -104,7 +114,7 @@ def beta_prior(counts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def with_host_verdicts(documents: DataFrame, host: str = "source", failed: str = "base_failed", max_rate: float = 0.8) -> DataFrame:
+def with_host_verdicts(documents: DataFrame, host: str = "source", failed: str = "failed", max_rate: float = 0.8) -> DataFrame:
     """Add ``host_failure_rate`` and ``kept`` to measured documents.
 
     A document is kept unless it fails itself or its host's shrunk failure

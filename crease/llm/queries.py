@@ -106,7 +106,7 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept, given its own and its source's failures."""
     docs = measured(_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).drop("text")
-    return with_host_verdicts(stored(docs, "document-measures")).drop("source")
+    return with_host_verdicts(stored(docs, "document-measures")).drop("source", "n_lines", "failed")
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.quality import MEASURES, measured, with_host_verdicts
 
-from .conftest import SCHEMA, corpus
+from .conftest import SCHEMA, corpus, prose
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -17,7 +17,7 @@ def plain_measures(text: str | None) -> tuple:
     counts = Counter(triples)
     repeated = {i + step for i, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), len(lines)
 
 
 def test_measures_equal_plain_ones(spark):
@@ -33,12 +33,28 @@ def test_host_verdicts(spark):
     rows = [("junk", i != 0) for i in range(200)] + [("good", i == 0) for i in range(200)] + [("small", True), ("small", False), (None, False)]
     rows += [(f"h{i}", i % 10 == 0) for i in range(100)]
     docs = spark.createDataFrame(rows, "source string, base_failed boolean").withColumn("kept", F.lit("clash")).withColumn("row", F.lit(1))
-    found = with_host_verdicts(docs)
+    found = with_host_verdicts(docs, failed="base_failed")
     assert found.count() == len(rows)
     kept = {r["source"]: r["n"] for r in found.filter("kept").groupBy("source").agg(F.count("*").alias("n")).collect()}
     assert "junk" not in kept and kept["good"] == 199 and kept["small"] == 1 and kept[None] == 1
     assert found.filter("row = 1").count() == len(rows)
 
 
+def test_symbols_and_repeated_lines_fail_a_document(spark):
+    """They pass the base rules, yet go, and count against their host. The texts are made up."""
+    plain = " ".join(prose(1, 100).split())
+    lines = [" ".join(prose(i, 30).split()) for i in range(2, 8)]
+    texts = {
+        1: plain, 2: plain.replace(" ", " # ", 8), 3: plain.replace(" ", " <|> ", 30), 4: "\n".join([*lines, "menu", "menu", "menu", "menu", "menu", "menu"]),
+        5: "\n".join([*lines[:2], "menu", "menu"]),
+    }
+    docs = measured(spark.createDataFrame([(i, t, None, "a", None) for i, t in texts.items()], SCHEMA))
+    assert docs.filter("base_failed").count() == 0
+    assert {r["doc_id"] for r in with_host_verdicts(docs).filter("kept").collect()} == {1, 2, 5}
+    junk = docs.filter("doc_id = 3").drop("source").crossJoin(spark.range(300)).selectExpr("*", "'junk' AS source")
+    judged = with_host_verdicts(junk.drop("id").unionByName(docs.filter("doc_id = 1").withColumn("source", F.lit("junk"))))
+    assert judged.filter("kept").count() == 0
+
+
 def test_empty_table(spark):
     assert with_host_verdicts(measured(spark.createDataFrame([], SCHEMA))).count() == 0
