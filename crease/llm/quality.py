@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,8 @@ def measured(
 def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
     """Failure rate of each host, shrunk towards the rate of all hosts.
 
-    A beta distribution is fitted to the hosts' raw rates by their mean and
-    variance. It serves as the prior of every host, so a host with few
+    A beta distribution is fitted to the hosts' failures, each host counted
+    once (see ``beta_prior``). It serves as the prior of every host, so a host with few
     documents stays near the common rate. Hosts that differ no more than
     chance allows get the common rate almost unchanged.
 
@@ -93,27 +94,47 @@ def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
 
 
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
-    """The beta prior of the hosts' failure rates.
+    """The beta prior under which the hosts' failures are most likely.
 
-    Its strength comes from the correlation of failures within a host, by
-    analysis of variance: what hosts differ by, beyond chance. It is worth at
-    least one document and at most a million.
+    Each host is one draw from the prior, however many documents it has. The
+    likelihood depends only on how many hosts have each number of documents,
+    failed and passed ones, which are few different numbers. The prior is
+    worth at least one document and at most a million.
     """
     n, failed = F.col("n_docs"), F.col("n_failed")
-    hosts, docs, squares, failures, between = counts.agg(
-        F.count("*"), F.sum(n), F.sum(n.cast("double") * n), F.sum(failed), F.sum(failed.cast("double") * failed / n)
-    ).first()
-    if not failures or failures == docs:
-        return (0.5, 0.5) if not docs else (failures / docs, 1 - failures / docs)
-    mean = failures / docs
-    noise = hosts - 1
-    spread = docs - squares / docs - noise
-    excess = (between - docs * mean * mean) / (mean * (1 - mean)) - noise
-    correlation = min(max(excess / spread, 1e-6), 0.5) if spread > 0 else 0.5
-    strength = (1 - correlation) / correlation
+    numbers = counts.select(F.posexplode(F.array(failed, n - failed, n)).alias("of", "number")).filter("number > 0")
+    tallies: list[list[tuple[int, int]]] = [[], [], []]
+    for of, number, hosts in numbers.groupBy("of", "number").count().collect():
+        tallies[of].append((number, hosts))
+    failures, passes, docs = tallies
+    if not failures or not passes:
+        return (0.5, 0.5) if not docs else (float(bool(failures)), float(bool(passes)))
+
+    def rising(start: float, tally: list[tuple[int, int]]) -> float:
+        return sum(hosts * (lgamma(start + number) - lgamma(start)) for number, hosts in tally)
+
+    def likelihood(mean: float, strength: float) -> float:
+        return rising(mean * strength, failures) + rising((1 - mean) * strength, passes) - rising(strength, docs)
+
+    def best_mean(strength: float) -> float:
+        return highest(lambda mean: likelihood(mean, strength), 1e-6, 1 - 1e-6)
+
+    strength = exp(highest(lambda power: likelihood(best_mean(exp(power)), exp(power)), 0.0, log(1e6)))
+    mean = best_mean(strength)
     return mean * strength, (1 - mean) * strength
 
 
+def highest(value: Callable[[float], float], low: float, high: float) -> float:
+    """Where a function with one peak is highest; the lower end if it is flat."""
+    for _ in range(25):
+        left, right = low + 0.382 * (high - low), high - 0.382 * (high - low)
+        if value(left) + 1e-6 >= value(right):
+            high = right
+        else:
+            low = left
+    return (low + high) / 2
+
+
 def with_host_verdicts(documents: DataFrame, host: str = "source", failed: str = "failed", max_rate: float = 0.8) -> DataFrame:
     """Add ``host_failure_rate`` and ``kept`` to measured documents.
 

@@ -3,9 +3,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from crease.llm.quality import MEASURES, measured, with_host_verdicts
+from crease.llm.quality import MEASURES, beta_prior, measured, with_host_verdicts
 
 from .conftest import SCHEMA, corpus, prose
 
@@ -56,5 +57,23 @@ def test_symbols_and_repeated_lines_fail_a_document(spark):
     assert judged.filter("kept").count() == 0
 
 
+def test_larger_neighbours_change_no_verdict(spark):
+    """A host whose 1,000 documents all fail, beside 20 hosts that fail at 9 to 13 %."""
+    for size in (5_000, 100_000, 1_000_000):
+        hosts = [("junk", 1000, 1000), *((f"h{i}", size, size * (90 + 2 * i) // 1000) for i in range(20))]
+        alpha, beta = beta_prior(spark.createDataFrame(hosts, "host string, n_docs long, n_failed long"))
+        assert (1000 + alpha) / (1000 + alpha + beta) > 0.98
+
+
+def test_prior_is_that_of_the_hosts(spark):
+    """Hosts of 40 documents with rates drawn from a known beta distribution; hosts that differ by chance alone share one rate."""
+    rng = np.random.default_rng(5)
+    for strength, rates in ((10, rng.beta(2, 8, 2000)), (None, np.full(2000, 0.2))):
+        hosts = [(40, int(k)) for k in rng.binomial(40, rates)]
+        alpha, beta = beta_prior(spark.createDataFrame(hosts, "n_docs long, n_failed long"))
+        assert abs(alpha / (alpha + beta) - 0.2) < 0.02
+        assert abs(alpha + beta - strength) < 2 if strength else alpha + beta > 300
+
+
 def test_empty_table(spark):
     assert with_host_verdicts(measured(spark.createDataFrame([], SCHEMA))).count() == 0
