@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.contamination import with_contamination
-from crease.llm.mixing import mix_sources, repeated
+from crease.llm.mixing import mix_sources, repeated, with_label_weights
 from crease.llm.near_duplicates import near_duplicate_groups
 from crease.llm.quality import measured, with_host_verdicts
 from crease.llm.sharding import assign_shards
@@ -47,8 +47,10 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it."""
-    mixed = mix_sources(_beside(docs, "doc_id", "source", word_count("text").alias("size")), F.col("size"))
+    """The documents of the mix, each as often as the mix takes it; those labelled as good are drawn first more often than bad ones."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    weighed = with_label_weights(_beside(docs, "doc_id", "source", word_count("text").alias("size")), labels)
+    mixed = mix_sources(weighed, F.col("size"), quality=F.col("quality"))
     return repeated(mixed, "document").select("document.*")
 
 

@@ -42,6 +42,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total: float, max
     return level.select("source", "source_size", target.alias("target"))
 
 
+def with_label_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``quality``, the weight of each document by its label: 2 for good, 0.5 for bad, 1 without or with contradictory ones."""
+    label = F.col("label")
+    weight = F.when(label == 1, 2.0).when(label == 0, 0.5).otherwise(1.0)
+    one_each = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    return docs.join(one_each, "doc_id", "left").withColumn("quality", weight).drop("label")
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,

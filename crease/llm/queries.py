@@ -10,7 +10,7 @@ from crease.llm.contamination import with_contamination
 from crease.llm.credentials import find_credentials
 from crease.llm.language import learn_languages, with_language
 from crease.llm.lines import repeated_lines
-from crease.llm.mixing import mix_sources
+from crease.llm.mixing import mix_sources, with_label_weights
 from crease.llm.near_duplicates import near_duplicate_groups
 from crease.llm.quality import measured, with_host_verdicts
 from crease.llm.repeats import without_repeats
@@ -41,9 +41,7 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     likely to be drawn as unlabelled ones, and those labelled as bad half as likely.
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
-    weighed = docs.join(labels, "doc_id", "left").withColumn("quality", weight)
+    weighed = with_label_weights(docs, _table(spark, tables_dir, "labels"))
     mixed = mix_sources(stored(weighed, "document-sizes"), F.col("size"), quality=F.col("quality"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
 
