@@ -9,6 +9,7 @@ from crease.llm.chat import format_conversations, read_back
 from crease.llm.contamination import with_contamination
 from crease.llm.credentials import find_credentials
 from crease.llm.language import learn_languages, with_language
+from crease.llm.language_model import with_text_scores
 from crease.llm.lines import repeated_lines
 from crease.llm.mixing import mix_sources, with_label_weights
 from crease.llm.near_duplicates import near_duplicate_groups
@@ -110,3 +111,15 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_chats(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation, read back from its formatted text."""
     return read_back(format_conversations(conversations)).withColumnRenamed("conversation", "conv_id")
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by models learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = _table(spark, tables_dir, "documents")
+    found = stored(with_text_scores(docs, ~held_out), "text-scores")
+    learned = found.filter("learned").agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    return found.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), F.col("words").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.lit(learned).cast("long").alias("train_tokens"), F.col("word_score").alias("base_score"), "score", "symbols",
+    )
