@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.alignment import token_alignment, tokenizer_file, with_pair_counts
 from crease.llm.chat import format_conversations, read_back
 from crease.llm.contamination import with_contamination
 from crease.llm.credentials import find_credentials
@@ -123,3 +124,12 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (~F.col("learned")).alias("held_out"), F.col("words").alias("n_tokens"), F.col("known").alias("n_known"),
         F.lit(learned).cast("long").alias("train_tokens"), F.col("word_score").alias("base_score"), "score", "symbols",
     )
+
+
+def align_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies stand for the text of every document, and how usual the pairs of tokens in it are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = token_alignment(_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = with_pair_counts(stored(found.withColumn("groups", digest), "alignments"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
