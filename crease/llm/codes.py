@@ -20,10 +20,10 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, Str
 
 from crease.llm.tables import stored
 
-#: Rows are worked on in pieces of about so many bytes.
-PIECE_BYTES = 1 << 23
-#: The codes sent to every worker; with two numbers each, about 100 MB.
-SENT_CODES = 1 << 21
+#: Rows are counted and summed in pieces of about so many bytes; a byte may take forty times the memory.
+COUNTED_BYTES, SUMMED_BYTES = 1 << 22, 1 << 20
+#: The codes sent to every worker; with two numbers each, about 50 MB.
+SENT_CODES = 1 << 20
 
 
 class Codes(NamedTuple):
@@ -44,7 +44,7 @@ class Feature(NamedTuple):
         return [field for field in self.values.schema if field.name not in ("code", "seen")]
 
 
-def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in pieces of at most ``limit`` bytes, or of one row."""
     if len(batch) <= 1 or batch.nbytes <= limit:
         yield batch
@@ -57,7 +57,7 @@ def code_counts(rows: DataFrame, codes: Callable[[pa.RecordBatch], Codes], chose
     """``code``, its number in all rows (``seen``) and in those where the column ``chosen`` is true (``counted``)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (p for batch in batches for p in pieces(batch)):
+        for piece in (p for batch in batches for p in pieces(batch, COUNTED_BYTES)):
             found = codes(piece)
             inside = np.repeat(piece[chosen].to_numpy(zero_copy_only=False).astype(bool), found.lengths)
             for flag in (True, False):
@@ -73,7 +73,7 @@ class CodeTable:
     """Numbers by code in flat arrays, found by open addressing."""
 
     def __init__(self, codes: np.ndarray, numbers: list[np.ndarray]):
-        self.bits = max(int(2 * len(codes)).bit_length(), 4)
+        self.bits = max((2 * len(codes) - 1).bit_length(), 4)
         self.keys = np.full(1 << self.bits, -1, np.int64)
         slots, left = self._first_slot(codes), np.arange(len(codes))
         at = slots.copy()
@@ -147,7 +147,7 @@ def with_sums(rows: DataFrame, features: dict[str, Feature], kept: list[str], li
     names = [field.name for field in fields]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (p for batch in batches for p in pieces(batch)):
+        for piece in (p for batch in batches for p in pieces(batch, SUMMED_BYTES)):
             columns = [piece[name] for name in kept]
             for name, of in codes_of.items():
                 table, found = tables[name].value, of(piece)
