@@ -8,26 +8,29 @@ acceptable). Both rules are associative, commutative and idempotent, so
 batches can arrive in any order or be replayed after a failure without
 changing the result.
 
-A stored table is cut into parts by a hash of its first key column. A merge
-reads and rewrites only the parts that the batch touches: each is written as a
-new version beside the old one, and readers take the newest version of every
-part. Files are never changed or removed, so a reader sees either the old or
-the new state of a part, and a failed merge leaves the table as it was.
+A stored table is cut into parts, by a hash of a key column or by a value such
+as the day. A merge reads and rewrites only the parts that the batch touches:
+each is written anew into a folder of the batch, over as many files as it
+needs, and one small record then makes all of them current at once. Files are
+never changed or removed, so a reader sees the table before or after a merge,
+and a failed merge leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from crease.operators.versions import latest_versions, one_row_per_key
 
-PART, VERSION = "part", "part_version"
+PART = "part"
+#: A record for each part that a batch wrote: the part, the batch's number and the batch's folder.
+RECORD = "part int, number long, batch string"
 
 
 def merge_latest(target: DataFrame | None, updates: DataFrame, key: str, version: str) -> DataFrame:
@@ -46,43 +49,55 @@ def merge_by_key(target: DataFrame | None, updates: DataFrame, key: list[str]) -
     return one_row_per_key(combined, key)
 
 
-def _newest(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[int, int]]:
-    """All files of a stored table, and the newest version of each part (at most one entry per part)."""
-    parts = StructType([*schema.fields, StructField(PART, IntegerType()), StructField(VERSION, LongType())])
+def _records(spark: SparkSession, path: str) -> tuple[dict[int, str], int, set[str]]:
+    """The folder with the current files of each part, the number of the last batch, and the folders of all batches."""
     try:
-        files = spark.read.schema(parts).parquet(path)
+        found = spark.read.schema(RECORD).json(f"{path}/records").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], parts), {}
-    return files, {row[PART]: row["newest"] for row in files.groupBy(PART).agg(F.max(VERSION).alias("newest")).collect()}
+        return {}, 0, set()
+    newest = {row[PART]: row["batch"] for row in sorted(found, key=lambda row: row["number"])}
+    return newest, max((row["number"] for row in found), default=0), {row["batch"] for row in found}
 
 
-def _only(versions: dict[int, int]) -> Column:
-    """Chooses files by part and version, so that no others are opened."""
-    return reduce(Column.__or__, ((F.col(PART) == p) & (F.col(VERSION) == v) for p, v in versions.items()), F.lit(False))
+def _read_parts(spark: SparkSession, path: str, schema: StructType, current: dict[int, str]) -> DataFrame:
+    """The rows of the given parts; no other folder is listed or opened."""
+    if not current:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{path}/{batch}/{PART}={part}" for part, batch in current.items()))
 
 
-def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of a table kept by :func:`merge_into`."""
-    files, newest = _newest(spark, path, schema)
-    return files.where(_only(newest)).drop(PART, VERSION)
+def read_merged(spark: SparkSession, path: str, schema: StructType, parts: list[int] | None = None) -> DataFrame:
+    """The current rows of a table kept by :func:`merge_into`, on request of some parts only."""
+    current = _records(spark, path)[0]
+    return _read_parts(spark, path, schema, {p: b for p, b in current.items() if parts is None or p in parts})
+
+
+def replaced_batches(spark: SparkSession, path: str) -> list[str]:
+    """Folders of batches of which no part is current, for the table's owner to remove."""
+    current, _, batches = _records(spark, path)
+    return sorted(f"{path}/{batch}" for batch in batches - set(current.values()))
 
 
 def merge_into(
-    path: str, updates: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame], parts: int = 64
+    path: str, updates: DataFrame, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame], parts: int = 64, part: Column | None = None
 ) -> DataFrame:
     """Merge a batch into the table at ``path``, which may not exist yet, and return the table.
 
-    ``key`` is the column whose hash chooses a row's part; rows that ``merge``
-    compares must agree in it. ``parts`` must stay the same for a table; choose
-    it so that a part is a few files. One writer at a time.
+    A row's part is the integer ``part``, or else one of ``parts`` by a hash of
+    the column ``key``; rows that ``merge`` compares must agree in it. Keep the
+    rule for a table's life, and choose it so that a usual batch touches few
+    parts. Large parts are written as several files by several tasks. One
+    writer at a time.
     """
     spark, schema = updates.sparkSession, updates.schema
-    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-    touched = [row[0] for row in updates.select(part).distinct().collect()]
-    files, newest = _newest(spark, path, schema)
-    current = files.where(_only({p: newest[p] for p in touched if p in newest})).drop(PART, VERSION)
-    merged = merge(current, updates).withColumns({PART: part, VERSION: F.lit(max(newest.values(), default=0) + 1)})
-    merged.repartition(PART).write.mode("append").partitionBy(PART, VERSION).parquet(path)
+    chosen = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int") if part is None else part
+    touched = [row[0] for row in updates.select(chosen).distinct().collect()]
+    if touched:
+        current, last, _ = _records(spark, path)
+        merged = merge(_read_parts(spark, path, schema, {p: current[p] for p in touched if p in current}), updates)
+        batch = f"batch-{uuid.uuid4().hex[:12]}"
+        merged.withColumn(PART, chosen).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/{batch}")
+        spark.createDataFrame([(p, last + 1, batch) for p in touched], RECORD).coalesce(1).write.mode("append").json(f"{path}/records")
     return read_merged(spark, path, schema)

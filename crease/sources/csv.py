@@ -10,7 +10,8 @@
   caller's formats in turn. Anything still unparseable becomes NULL, and the
   row's original text can be kept beside it.
 
-The ``scan_*`` readers are lenient unless told otherwise.
+Quotes inside a quoted field are doubled, as spreadsheets and databases write
+them. The ``scan_*`` readers are lenient unless told otherwise.
 """
 
 from __future__ import annotations
@@ -26,16 +27,18 @@ from crease.schemas import SCHEMAS
 ISO_DATE = "yyyy-MM-dd"
 TRUE_TEXT = ("true", "1")
 FALSE_TEXT = ("false", "0")
+#: A quoted field, with the comma before it.
+QUOTED = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header row and inferred column types."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Typed read of one of the five tables' CSV files, columns bound by position."""
-    return spark.read.schema(SCHEMAS[table]).option("header", True).option("enforceSchema", True).csv(path)
+    return spark.read.schema(SCHEMAS[table]).option("header", True).option("enforceSchema", True).option("escape", '"').csv(path)
 
 
 def _to_boolean(text: Column) -> Column:
@@ -48,20 +51,36 @@ def _to_date(text: Column, formats: Sequence[str]) -> Column:
     return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
+def _with_text(spark: SparkSession, path: str, names: list[str], multi_line: bool) -> DataFrame:
+    """All fields of a CSV as text, and each row's original text in ``original``.
+
+    Spark keeps the text of rows that don't fit the schema. Two columns more
+    than the files have make that every row.
+    """
+    wide = StructType([StructField(name, StringType()) for name in (*names, "surplus", "further_surplus", "original")])
+    reader = spark.read.schema(wide).option("header", True).option("enforceSchema", True).option("escape", '"')
+    return reader.option("columnNameOfCorruptRecord", "original").option("columnPruning", False).option("multiLine", multi_line).csv(path)
+
+
 def read_csv_lenient(
-    spark: SparkSession, path: str, table: str, date_formats: Sequence[str] = (ISO_DATE,), unread: str | None = None
+    spark: SparkSession, path: str, table: str, date_formats: Sequence[str] = (ISO_DATE,), unread: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Typed read that also accepts 0/1 booleans and the listed date formats.
 
     Day-first and month-first dates cannot be told apart, so only the
     formats the caller lists are tried, in order. A column named ``unread`` is
-    added on request: the original line of rows with a value that could not be
-    read, else NULL.
+    added on request: the original text of rows that have a value that could
+    not be read, or more or fewer fields than the table, else NULL.
+
+    ``multi_line`` keeps line breaks inside quoted fields. One task then reads
+    each whole file, so large exports should come as many files. Without it,
+    each line of such a row counts as a row with too few fields.
     """
     schema = SCHEMAS[table]
-    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(as_text).option("header", True).option("enforceSchema", True).csv(path)
-    converted, failed = [], F.lit(False)
+    names = schema.fieldNames()
+    raw = _with_text(spark, path, names, multi_line)
+    fields = F.regexp_count(F.regexp_replace("original", QUOTED, "$1"), F.lit(",")) + 1
+    converted, failed = [], F.col("original").isNull() | (fields != len(names))
     for field in schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, BooleanType):
@@ -75,7 +94,8 @@ def read_csv_lenient(
         converted.append(value.alias(field.name))
         failed = failed | (value.isNull() & (F.trim(c) != ""))
     if unread:
-        converted.append(F.when(failed, F.to_csv(F.struct(*as_text.fieldNames()))).alias(unread))
+        text = F.coalesce("original", F.to_csv(F.struct(*raw.columns[:-1]), {"escape": '"'}))
+        converted.append(F.when(failed, text).alias(unread))
     return raw.select(*converted)
 
 

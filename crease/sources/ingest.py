@@ -4,8 +4,8 @@ An ingest reads the raw files with the table's fixed schema, tests each row,
 and writes every row exactly once to one output folder partitioned by
 ``ingest_status``: ``ingest_status=valid`` is the typed table and
 ``ingest_status=quarantine`` holds the rejected rows unchanged. A CSV row with
-a value that cannot be read is rejected too, and its original line is kept in
-``source_text``. One scan and
+a value that cannot be read, or with another number of fields, is rejected
+too, and its original text is kept in ``source_text``. One scan and
 one write, no shuffle: the output plus the quarantine equal the input as a
 multiset by construction, and nothing is merged, reordered or dropped.
 """
@@ -66,6 +66,7 @@ def read_raw(
     fmt: str = "parquet",
     lenient: bool = True,
     date_formats: Sequence[str] = (ISO_DATE,),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed read of raw files with the table's fixed schema.
 
@@ -85,13 +86,13 @@ def read_raw(
         return read_parquet(spark, path, schema)
     if fmt == "csv":
         if lenient:
-            return read_csv_lenient(spark, path, table, date_formats, unread=SOURCE_TEXT)
+            return read_csv_lenient(spark, path, table, date_formats, unread=SOURCE_TEXT, multi_line=multi_line)
         return read_csv_typed(spark, path, table)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def with_status(raw: DataFrame, table: str) -> DataFrame:
-    valid = F.coalesce(validity(table), F.lit(False))
+def with_status(raw: DataFrame, table: str, only_readable: bool = False) -> DataFrame:
+    valid = F.lit(True) if only_readable else F.coalesce(validity(table), F.lit(False))
     if SOURCE_TEXT in raw.columns:
         valid = valid & F.col(SOURCE_TEXT).isNull()
     return raw.withColumn(STATUS, F.when(valid, F.lit(VALID)).otherwise(F.lit(QUARANTINE)))
@@ -105,13 +106,17 @@ def ingest(
     fmt: str = "parquet",
     lenient: bool = True,
     date_formats: Sequence[str] = (ISO_DATE,),
+    multi_line: bool = False,
+    only_readable: bool = False,
 ) -> DataFrame:
     """Ingest ``source`` into ``out`` and return the typed table (valid rows).
 
-    ``out`` must not exist yet; an ingest never overwrites.
+    ``out`` must not exist yet; an ingest never overwrites. ``multi_line``
+    keeps line breaks in quoted CSV fields (see ``read_csv_lenient``).
+    ``only_readable`` accepts every row that could be read, whatever its values.
     """
-    raw = read_raw(spark, table, source, fmt, lenient, date_formats)
-    with_status(raw, table).write.mode("errorifexists").partitionBy(STATUS).parquet(out)
+    raw = read_raw(spark, table, source, fmt, lenient, date_formats, multi_line)
+    with_status(raw, table, only_readable).write.mode("errorifexists").partitionBy(STATUS).parquet(out)
     return read_ingested(spark, table, out)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from crease.operators.merge import merge_by_key, merge_into, merge_latest, read_merged
+from crease.operators.merge import merge_by_key, merge_into, merge_latest, read_merged, replaced_batches
 from crease.operators.versions import latest_match_versions
 from crease.sources.tables import read_table
 
@@ -55,7 +55,20 @@ def test_merge_rewrites_only_the_part_it_touches(spark, sf0001, tmp_path):
     assert same(merged, merge(merge(None, deliveries), changed))
     after = files()
     assert before.items() <= after.items()
-    assert len({path.parent.parent.name for path in after.keys() - before.keys()}) == 1
+    assert len({path.parent.name for path in after.keys() - before.keys()}) == 1
+    assert replaced_batches(spark, table) == []
     replayed = merge_into(table, changed, "match_id", merge)
     assert same(replayed, merge(merge(None, deliveries), changed))
     assert same(read_merged(spark, table, deliveries.schema), replayed)
+    assert len(replaced_batches(spark, table)) == 1
+
+
+def test_large_part_is_written_as_several_files(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("1L AS id", "uuid() AS text")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        merge_into(str(tmp_path / "table"), rows, "id", lambda old, new: old.unionByName(new))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len({path.parent for path in tmp_path.rglob("part-*.parquet")}) == 1
+    assert len(list(tmp_path.rglob("part-*.parquet"))) > 1

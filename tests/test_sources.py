@@ -137,3 +137,36 @@ def test_unreadable_csv_rows_are_set_aside_with_their_text(spark, tmp_path):
     assert [r["player_id"] for r in typed.collect()] == [2]
     rejected = read_quarantine(spark, "player", f"{tmp_path}/out", with_text=True).orderBy("player_sk").collect()
     assert [r["source_text"] for r in rejected] == ["3,4,Sen,soon,,,India", "5,x,Das,,,,"]
+
+
+#: Made up: what spreadsheets and databases export, and rows that are broken.
+EXPORT = (
+    'player_sk,player_id,player_name,dob,batting_hand,bowling_skill,country_name\r\n'
+    '1,2,"Rao ""Ace"" A",31/12/1990,,,India\r\n'
+    '3,4,"Sen, B",,"Left\nhand"," spin ",India\r\n'
+    '5,6,Das,,,\r\n'
+    '7,8,Roy,,,,India,extra\r\n'
+    '9,10,Pal,,,,India,one,two\r\n'
+    '11,12,"5"" bat",soon,,,India\r\n'
+    '13,14,back\\slash,,,,India\r\n'
+    '15,16,5" a,,6" b,,India\r\n'
+)
+
+
+def test_exported_csv_survives_or_is_set_aside(spark, tmp_path):
+    path = write_text(str(tmp_path), "p.csv", EXPORT)
+    typed = ingest(spark, "player", path, f"{tmp_path}/out", fmt="csv", date_formats=("d/M/yyyy",), multi_line=True)
+    found = {r["player_id"]: r for r in typed.collect()}
+    assert found.keys() == {2, 4, 14, 16}
+    assert found[2]["player_name"] == 'Rao "Ace" A' and str(found[2]["dob"]) == "1990-12-31"
+    assert (found[4]["player_name"], found[4]["batting_hand"], found[4]["bowling_skill"]) == ("Sen, B", "Left\nhand", " spin ")
+    assert found[14]["player_name"] == "back\\slash" and found[16]["player_name"] == '5" a'
+    rejected = {r["player_id"]: r["source_text"] for r in read_quarantine(spark, "player", f"{tmp_path}/out", with_text=True).collect()}
+    assert rejected == {6: "5,6,Das,,,", 8: "7,8,Roy,,,,India,extra", 10: "9,10,Pal,,,,India,one,two", 12: '11,12,"5"" bat",soon,,,India'}
+
+
+def test_line_breaks_without_multi_line_are_no_valid_rows(spark, tmp_path):
+    path = write_text(str(tmp_path), "p.csv", EXPORT)
+    typed = ingest(spark, "player", path, f"{tmp_path}/out", fmt="csv", date_formats=("d/M/yyyy",))
+    assert {r["player_id"] for r in typed.collect()} == {2, 14, 16}
+    assert read_quarantine(spark, "player", f"{tmp_path}/out").count() == 6
