@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
 from crease.operators.merge import merge_by_key, merge_into, merge_latest
-from crease.plans import approx, batting, bowling, catalog, innings, matchups, models, performance, ratings, reports, similarity
+from crease.plans import approx, batting, bowling, catalog, expectancy, innings, matchups, models, opposition, performance, points, ratings, reports, similarity
 from crease.plans import rosters as R, teams as T
 from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
 from crease.session import work_dir
@@ -244,6 +244,20 @@ def over_run_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return innings.over_run_rates(load_tables(spark, tables_dir).deliveries)
 
 
+def run_expectancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return expectancy.run_expectancy(t.matches, t.deliveries)
+
+
+def chase_win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return expectancy.chase_win_probability(t.matches, t.deliveries)
+
+
+def opposition_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opposition.opposition_adjusted_ratings(load_tables(spark, tables_dir).deliveries)
+
+
 # Teams and matches.
 
 
@@ -252,6 +266,11 @@ def team_season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.team_season_standings(t.matches, t.teams)
 
 
+def season_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return points.season_points_table(t.matches, t.teams, t.deliveries)
+
+
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.head_to_head(load_tables(spark, tables_dir).matches)
 
