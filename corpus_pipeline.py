@@ -29,33 +29,44 @@ def _beside(docs: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that meet the quality rules and whose host is not almost all junk."""
-    judged = with_host_verdicts(measured(_beside(docs, "source", "text")).drop("text"))
+    """Documents that meet the quality rules, which are stricter in hosts with much junk.
+
+    A null text fails as an empty one, and null sources are one host. Repeated
+    rows are judged each.
+    """
+    judged = with_host_verdicts(stored(measured(_beside(docs, "source", "text")).drop("text"), "measured-documents"), strain="strain")
     return judged.filter("kept").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Texts without a word are near-duplicates of each other. Rows that share an
+    id stay or go together; those without an id stay.
+    """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
     return docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item; null texts have none."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return with_contamination(_beside(docs, "text"), benchmark).filter("n_hit = 0").select("document.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it; those labelled as good are drawn first more often than bad ones."""
+    """The documents of the mix, each as often as the mix takes it; those labelled as good are drawn first more often than bad ones.
+
+    Null sources are one source. The mix is worked out on ids and sizes alone.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    weighed = with_label_weights(_beside(docs, "doc_id", "source", word_count("text").alias("size")), labels)
-    mixed = mix_sources(weighed, F.col("size"), quality=F.col("quality"))
-    return repeated(mixed, "document").select("document.*")
+    sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
+    mixed = mix_sources(with_label_weights(sizes, labels), F.col("size"), quality=F.col("quality"))
+    return repeated(docs, stored(mixed.select("doc_id", "copies"), "mix"))
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with their shard and their place in it."""
+    """The documents with their shard and their place in it; null ids and repeated rows have places, too."""
     return assign_shards(docs, SHARDS)
 
 

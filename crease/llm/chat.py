@@ -92,10 +92,10 @@ class Reader:
     def __init__(self, template: ChatTemplate):
         self.template, self.roles = template, {label: name for name, label in template.labels.items()}
         self.turns, self.learned = hashlib.sha256(), hashlib.sha256()
-        self.n_turns = self.loss_chars = self.formatted_chars = 0
+        self.n_turns = self.loss_chars = self.formatted_chars = self.misplaced = 0
         self.open = ""
 
-    def add(self, text: str, loss: bool) -> None:
+    def add(self, text: str, loss: bool, in_order: bool) -> None:
         self.formatted_chars += len(text)
         if loss:
             plain = unescaped(text)
@@ -104,6 +104,7 @@ class Reader:
         self.open += text
         if self.open.endswith(self.template.closing + "\n"):
             self._turn(self.open.removesuffix(self.template.closing + "\n"))
+            self.misplaced += not in_order
             self.open = ""
 
     def _turn(self, formatted: str) -> None:
@@ -113,7 +114,7 @@ class Reader:
         self.n_turns += 1
 
     def result(self) -> tuple:
-        return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.learned.hexdigest(), self.formatted_chars
+        return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.learned.hexdigest(), self.formatted_chars, self.misplaced
 
 
 def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -121,32 +122,33 @@ def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     Returns ``conversation``, ``n_turns``, ``turns_sha256`` (role, line feed,
     text and line feed of every turn), ``loss_chars`` and ``loss_sha256`` (all
-    text that is learned, as originally written) and ``formatted_chars``.
+    text that is learned, as originally written), ``formatted_chars`` and
+    ``n_misplaced`` (turns that may not follow the one before).
     Segments are read in order, one at a time, so a conversation may be of any
     length.
     """
-    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_misplaced"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, reader = None, None
         for batch in batches:
             done = []
-            for conversation, text, loss in zip(*(batch[c].to_pylist() for c in ("conversation", "text", "loss")), strict=True):
+            for conversation, text, loss, in_order in zip(*(batch[c].to_pylist() for c in ("conversation", "text", "loss", "in_order")), strict=True):
                 if reader is None or conversation != current:
                     if reader:
                         done.append((current, *reader.result()))
                     current, reader = conversation, Reader(template)
-                reader.add(text, loss)
+                reader.add(text, loss, in_order)
             yield as_batch(done, batch.schema.field("conversation").type)
             kind = batch.schema.field("conversation").type
         if reader:
             yield as_batch([(current, *reader.result())], kind)
 
     def as_batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        types = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        columns = list(zip(*rows, strict=True)) or [()] * 7
+        types = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["conversation", *names])
 
     schema = StructType([segments.schema["conversation"], *(StructField(n, StringType() if "sha" in n else LongType()) for n in names)])
     ordered = segments.repartition("conversation").sortWithinPartitions("conversation", "turn_number", "segment")
-    return ordered.select("conversation", "text", "loss").mapInArrow(of_batches, schema)
+    return ordered.select("conversation", "text", "loss", "in_order").mapInArrow(of_batches, schema)

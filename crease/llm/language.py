@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crease.llm.tables import packed, unpacked
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 RESULTS = ("language", "score", "accepted")
 #: ASCII characters other than letters become spaces.
@@ -69,7 +67,7 @@ class Profiles:
 
     def classify(self, text: str, min_margin: float) -> tuple[str, float, bool]:
         """Language, margin over the second best (0 to 1) and whether the margin is wide enough."""
-        if not self.names or not LETTER.search(text):
+        if not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = letters(text)
         blocks = [data[i : i + self.block_bytes] for i in range(0, len(data), self.block_bytes)]

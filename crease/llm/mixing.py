@@ -43,11 +43,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total: float, max
 
 
 def with_label_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``quality``, the weight of each document by its label: 2 for good, 0.5 for bad, 1 without or with contradictory ones."""
+    """Add ``quality``, the weight of each document by its label: 2 for good, 0.5 for bad, 1 without or with contradictory ones.
+
+    Repeated labels count as one, and a document without a ``doc_id`` has
+    none. An existing column ``quality`` is replaced.
+    """
     label = F.col("label")
     weight = F.when(label == 1, 2.0).when(label == 0, 0.5).otherwise(1.0)
-    one_each = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    return docs.join(one_each, "doc_id", "left").withColumn("quality", weight).drop("label")
+    one_each = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.avg("quality").alias("label"))
+    both = packed(docs, of=F.col("doc_id")).join(one_each, F.col("of") == F.col("labelled"), "left")
+    return unpacked(both.select("row", weight.alias("quality")), ("quality",))
 
 
 def mix_sources(
@@ -110,6 +115,12 @@ def mix_sources(
     )
 
 
-def repeated(mixed: DataFrame, column: str) -> DataFrame:
-    """One column of a mix, each row as often as its ``copies`` say."""
-    return mixed.select(F.explode(F.array_repeat(column, F.col("copies"))).alias(column))
+def repeated(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents, each as often as its ``copies`` in a mix say.
+
+    ``mixed`` needs only ``key`` and ``copies``, so whole documents are moved
+    once. Rows with the same key are each taken as often as the one taken most.
+    """
+    copies = mixed.groupBy(F.col(f"`{key}`").alias("of")).agg(F.max("copies").alias("copies")).filter("copies > 0")
+    rows = packed(docs, key=F.col(f"`{key}`")).join(copies, F.col("key").eqNullSafe(F.col("of")))
+    return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

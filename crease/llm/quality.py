@@ -60,6 +60,8 @@ def measured(
     * ``failed``: ``base_failed``, or more than ``max_symbol_percent`` symbols
       per hundred words, or more than ``max_dup_line_percent`` percent of the
       lines repeated; one repeated line of three is still accepted
+    * ``strain``: how near the text comes to the limits on repeated words,
+      symbols and repeated lines, 1 being the nearest of them
 
     A null text measures as an empty one. Columns of ``docs`` with these names
     are replaced.
@@ -68,8 +70,10 @@ def measured(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     symbols = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
     lines = 100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines")
-    judged = found.withColumn("base_failed", failed).withColumn("failed", failed | symbols | lines)
-    return unpacked(judged, (*MEASURES, "base_failed", "failed"))
+    limits = (("n_repeat_words", "n_words", max_repeat_percent), ("n_symbols", "n_words", max_symbol_percent), ("n_dup_lines", "n_lines", max_dup_line_percent))
+    strain = F.greatest(*(100 * F.col(part) / F.greatest(limit * F.col(whole), F.lit(1)) for part, whole, limit in limits))
+    judged = found.withColumns({"base_failed": failed, "failed": failed | symbols | lines, "strain": strain})
+    return unpacked(judged, (*MEASURES, "base_failed", "failed", "strain"))
 
 
 def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
@@ -80,8 +84,8 @@ def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
     documents stays near the common rate. Hosts that differ no more than
     chance allows get the common rate almost unchanged.
 
-    Returns ``host``, ``n_docs``, ``n_failed`` and ``failure_rate``; documents
-    with a null host form one host.
+    Returns ``host``, ``n_docs``, ``n_failed``, ``failure_rate`` and
+    ``common_rate``; documents with a null host form one host.
     """
     counts = stored(
         documents.groupBy(F.col(f"`{host}`").cast("string").alias("host")).agg(
@@ -90,7 +94,8 @@ def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:
         "host-failures",
     )
     alpha, beta = beta_prior(counts)
-    return counts.withColumn("failure_rate", (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta))
+    rate = (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta)
+    return counts.withColumns({"failure_rate": rate, "common_rate": F.lit(alpha / (alpha + beta))})
 
 
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
@@ -135,16 +140,21 @@ def highest(value: Callable[[float], float], low: float, high: float) -> float:
     return (low + high) / 2
 
 
-def with_host_verdicts(documents: DataFrame, host: str = "source", failed: str = "failed", max_rate: float = 0.8) -> DataFrame:
+def with_host_verdicts(documents: DataFrame, host: str = "source", failed: str = "failed", max_rate: float = 0.8, strain: str | None = None) -> DataFrame:
     """Add ``host_failure_rate`` and ``kept`` to measured documents.
 
     A document is kept unless it fails itself or its host's shrunk failure
     rate is above ``max_rate``: the rest of a host that yields almost only
-    junk is not trusted either. ``documents`` is read twice, once to count and
-    once to decide; only the counts per host are joined back.
+    junk is not trusted either. With ``strain``, the column that says how near
+    a document comes to the limits, these are stricter in hosts that fail more
+    than is common: all of a limit may be used at the common rate, nothing at
+    ``max_rate``, and in between in proportion. ``documents`` is read twice,
+    once to count and once to decide; only the counts per host are joined back.
     """
-    rates = host_rates(documents, host, failed).select("host", F.col("failure_rate").alias("host_failure_rate"))
-    rows = packed(documents, of_host=F.col(f"`{host}`").cast("string"), has_failed=F.col(f"`{failed}`"))
+    room = F.when((F.col("failure_rate") > F.col("common_rate")) & (F.col("common_rate") < max_rate), (max_rate - F.col("failure_rate")) / (max_rate - F.col("common_rate"))).otherwise(1.0)
+    rates = host_rates(documents, host, failed).select("host", F.col("failure_rate").alias("host_failure_rate"), room.alias("room"))
+    nearness = F.lit(0.0) if strain is None else F.col(f"`{strain}`")
+    rows = packed(documents, of_host=F.col(f"`{host}`").cast("string"), has_failed=F.col(f"`{failed}`"), nearness=nearness)
     joined = rows.join(rates, F.col("of_host").eqNullSafe(F.col("host")), "left")
-    kept: Column = ~F.col("has_failed") & (F.col("host_failure_rate") <= max_rate)
+    kept: Column = ~F.col("has_failed") & (F.col("host_failure_rate") <= max_rate) & (F.col("nearness") <= F.col("room"))
     return unpacked(joined.withColumn("kept", kept), ("host_failure_rate", "kept"))

@@ -45,7 +45,7 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     weighed = with_label_weights(docs, _table(spark, tables_dir, "labels"))
     mixed = mix_sources(stored(weighed, "document-sizes"), F.col("size"), quality=F.col("quality"))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept, given its own and its source's failures."""
     docs = measured(_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).drop("text")
-    return with_host_verdicts(stored(docs, "document-measures")).drop("source", "n_lines", "failed")
+    judged = with_host_verdicts(stored(docs, "document-measures"), strain="strain")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_failure_rate")
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def test_round_trip(spark):
         assert row["n_turns"] == len(own)
         assert row["turns_sha256"] == digest("".join(f"{r}\n{x}\n" for _, r, x in own))
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), digest(learned))
+    assert {c: row["n_misplaced"] for c, row in found.items()} == {1: 0, 2: 0, 3: 2, 4: 3, None: 0}
 
 
 def test_segments_and_turn_order(spark):

@@ -45,6 +45,16 @@ def test_mix_prefers_documents_labelled_good(spark, tmp_path):
     assert mixed.columns == docs.columns and drawn[1] > 1.2 * drawn[0]
 
 
+def test_mixing_moves_texts_once(spark, tmp_path):
+    """All exchanges but one carry ids and sizes only."""
+    docs = spark.range(100).selectExpr("id AS doc_id", "'a few words' AS text", "'en' AS lang", "'s' AS source", "1L AS n_chars", "'x' AS label")
+    docs.write.parquet(f"{tmp_path}/docs.parquet")
+    spark.createDataFrame([(1, 1)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mixed_documents(spark, spark.read.parquet(f"{tmp_path}/docs.parquet"), str(tmp_path))
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    assert mixed.count() >= 100 and plan.count("docs.parquet") <= 1 and sum("text#" in line and "Relation" in line for line in plan.splitlines()) == 1
+
+
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     empty.selectExpr("doc_id AS item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -57,6 +57,17 @@ def test_symbols_and_repeated_lines_fail_a_document(spark):
     assert judged.filter("kept").count() == 0
 
 
+def test_limits_are_stricter_in_worse_hosts(spark):
+    """The same texts with some repeated words stay in a good host and go in a bad one; clean texts stay in both. All are made up."""
+    rows = [(host, "good", i >= bad, 0.1 if i % 2 else 0.7) for host, bad in (("fair", 380), ("poor", 200)) for i in range(400)]
+    rows += [(f"h{h}", "other", i % 10 == 0, 0.0) for h in range(30) for i in range(100)]
+    docs = spark.createDataFrame(rows, "source string, kind string, failed boolean, strain double")
+    found = with_host_verdicts(docs, strain="strain").filter("kept").groupBy("source", "strain").count().collect()
+    kept = {(r["source"], r["strain"]): r["count"] for r in found}
+    assert kept["fair", 0.7] == kept["fair", 0.1] == 190 and kept["poor", 0.1] == 100 and ("poor", 0.7) not in kept
+    assert with_host_verdicts(docs).filter("kept and source = 'poor'").count() == 200
+
+
 def test_larger_neighbours_change_no_verdict(spark):
     """A host whose 1,000 documents all fail, beside 20 hosts that fail at 9 to 13 %."""
     for size in (5_000, 100_000, 1_000_000):

@@ -86,5 +86,5 @@ def test_better_documents_are_drawn_more_often(spark):
 def test_copies_and_empty_sources(spark):
     docs = spark.createDataFrame([(1, "a", 10), (2, "b", 0), (3, None, None), (4, "c", 500)], "doc_id long, source string, n long")
     mixed = mix_sources(docs, F.coalesce("n", F.lit(0)))
-    assert repeated(mixed, "doc_id").count() == mixed.agg(F.sum("copies")).first()[0]
+    assert repeated(docs, mixed).count() == mixed.agg(F.sum("copies")).first()[0]
     assert mix_sources(docs.limit(0), F.col("n")).count() == 0
