@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.tables import packed, stored, unpacked
+from crease.operators.joins import broadcast_if_small
 
 #: Each source's documents are cut into so many bands by sampling key.
 BANDS = 1024
@@ -119,8 +120,10 @@ def repeated(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFram
     """The documents, each as often as its ``copies`` in a mix say.
 
     ``mixed`` needs only ``key`` and ``copies``, so whole documents are moved
-    once. Rows with the same key are each taken as often as the one taken most.
+    once, or not at all while a count of ``mixed`` shows that it is small
+    enough for every worker. Rows with the same key are each taken as often as
+    the one taken most.
     """
     copies = mixed.groupBy(F.col(f"`{key}`").alias("of")).agg(F.max("copies").alias("copies")).filter("copies > 0")
-    rows = packed(docs, key=F.col(f"`{key}`")).join(copies, F.col("key").eqNullSafe(F.col("of")))
+    rows = packed(docs, key=F.col(f"`{key}`")).join(broadcast_if_small(copies, mixed), F.col("key").eqNullSafe(F.col("of")))
     return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
