@@ -58,8 +58,13 @@ def delivery_stream(
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row (all 48 columns, NULLs equal) once, however far apart copies arrive."""
-    return stream.dropDuplicates()
+    """Each distinct row (all 48 columns, NULLs equal) once, however far apart copies arrive.
+
+    The state holds a digest of 32 bytes for every row seen, not the row. It
+    is taken of the row as JSON, in which NULL and empty text differ.
+    """
+    row = F.to_json(F.struct(*stream.columns), {"ignoreNullFields": "false"})
+    return stream.withColumn("row_digest", F.unhex(F.sha2(row, 256))).dropDuplicates(["row_digest"]).drop("row_digest")
 
 
 def start_distinct_sink(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

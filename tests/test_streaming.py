@@ -93,3 +93,15 @@ def test_job_called_again_reads_only_new_files(spark, tmp_path, job):
     else:
         assert [tuple(r) for r in first] == [(1, 1, 5, 1, 2, 2)]
         assert sorted(map(tuple, second)) == [(1, 1, 11, 1, 3, 2), (1, 2, 0, 0, 1, 1)]
+
+
+def test_null_and_empty_text_are_different_rows(spark, tmp_path):
+    """The rows are made up; the stream stops after the first file and goes on with the second."""
+    rows = [(1, None, "a"), (1, "", "a"), (1, None, "a"), (1, "a", None), (1, 'null,"x":"', "a")]
+    columns = ["match_id", "team_batting", "team_bowling"]
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for _ in range(2):
+        frame(spark, BALL_BY_BALL, columns, rows).coalesce(1).write.mode("append").parquet(source)
+        S.start_distinct_sink(S.delivery_stream(spark, source), out, checkpoint).awaitTermination()
+    found = [tuple(r) for r in spark.read.parquet(out).select(columns).collect()]
+    assert sorted(found, key=str) == sorted(set(rows), key=str)
