@@ -149,6 +149,11 @@ def phase(over: str | Column = "over_id") -> Column:
     )
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A digest of 32 bytes of a row's values, taken of the row as JSON, in which NULL and empty text differ."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
+
+
 def count_if(cond: Column) -> Column:
     """Number of rows where the condition is true, 0 (not NULL) when there are none."""
     return F.count(F.when(cond, F.lit(1)))

@@ -14,14 +14,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import attribution, deliveries as D, matches as M, players as P, versions as V
+from crease.operators import attribution, deliveries as D, matches as M, players as P, repair, versions as V
 from crease.operators.merge import merge_by_key, merge_into, merge_latest
-from crease.plans import approx, batting, bowling, catalog, expectancy, innings, matchups, models, opposition, performance, points, ratings, reports, similarity
+from crease.plans import approx, audits, batting, bowling, catalog, expectancy, history, innings, matchups, models, opposition, performance, points, ratings, reports, similarity
 from crease.plans import rosters as R, teams as T
-from crease.schemas import BALL_BY_BALL, DELIVERY_KEY
+from crease.schemas import BALL_BY_BALL, DELIVERY_KEY, SCHEMAS
 from crease.session import work_dir
 from crease.sources.ingest import ingest
-from crease.sources.tables import load_tables, table_path, write_table
+from crease.sources.tables import load_tables, read_table, table_path, write_table
 from crease.streaming import deliveries as S
 
 # The date years are counted from in the roster view, fixed so that a job's
@@ -482,6 +482,42 @@ def match_result_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.match_result_audit(t.matches, t.deliveries)
 
 
+def bowling_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bowling.bowling_spells(load_tables(spark, tables_dir).deliveries)
+
+
+def prematch_player_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return history.prematch_player_features(t.rosters, t.matches, t.deliveries)
+
+
+def chase_win_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return expectancy.chase_win_contributions(t.matches, t.deliveries)
+
+
+# Checks and repairs of arriving data.
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.table_profile({name: read_table(spark, tables_dir, name) for name in SCHEMAS})
+
+
+def join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return audits.join_audit(t.deliveries, t.rosters, t.matches, t.players)
+
+
+def man_of_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return audits.man_of_match_audit(t.matches, t.rosters)
+
+
+def repair_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return write_table(repair.repair_deliveries(t.deliveries, t.matches), work_dir(spark, "repaired-deliveries"))
+
+
 # Ratings, similarity and venue scores.
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import attribution, deliveries as D, matches as M, players as P
-from crease.plans import approx, batting, bowling, innings, matchups, models, performance, ratings, reports, similarity
+from crease.plans import approx, audits, batting, bowling, history, innings, matchups, models, performance, ratings, reports, similarity
 from crease.plans import rosters as R, teams as T
 from crease.sources.tables import Tables
 
@@ -88,6 +88,7 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "batting_position_stats": lambda: batting.batting_position_stats(dd, already_distinct=True),
         "handedness_matchups": lambda: matchups.handedness_matchups(dd, t.players, already_distinct=True),
         "innings_bowling_scorecard": lambda: bowling.innings_bowling_scorecard(dd, already_distinct=True),
+        "bowling_spells": lambda: bowling.bowling_spells(dd, already_distinct=True),
         "season_bowling_stats": lambda: bowling.season_bowling_stats(dd, already_distinct=True),
         "phase_economy": lambda: bowling.phase_economy(dd, already_distinct=True),
         "season_wicket_leaders": lambda: bowling.season_wicket_leaders(dd, already_distinct=True),
@@ -103,6 +104,7 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "batter_bowler_matchups": lambda: performance.batter_bowler_matchups(dd, already_distinct=True),
         "fall_of_wickets": lambda: performance.fall_of_wickets(dd, already_distinct=True),
         "player_match_performance": lambda: performance.player_match_performance(t.rosters, dd, already_distinct=True),
+        "prematch_player_features": lambda: history.prematch_player_features(t.rosters, t.matches, dd, already_distinct=True),
         "player_milestones": lambda: performance.player_milestones(dd, already_distinct=True),
         "match_result_audit": lambda: performance.match_result_audit(t.matches, dd, already_distinct=True),
         "team_season_standings": lambda: T.team_season_standings(t.matches, t.teams),
@@ -118,6 +120,8 @@ def reports_for(spark: SparkSession, tables: Tables, deduplicated: DataFrame) ->
         "mom_outcome_counts": lambda: R.mom_outcome_counts(t.rosters),
         "man_of_match_counts": lambda: R.man_of_match_counts(t.rosters),
         "team_age_profile": lambda: R.team_age_profile(t.rosters),
+        "man_of_match_audit": lambda: audits.man_of_match_audit(t.matches, t.rosters),
+        "join_audit": lambda: audits.join_audit(t.deliveries, t.rosters, t.matches, t.players),
         "roster_result_mismatches": lambda: R.roster_result_mismatches(t.rosters, t.matches),
         "delivery_key_conflicts": lambda: D.delivery_key_conflicts(t.deliveries),
         "orphan_deliveries": lambda: D.orphan_deliveries(t.deliveries, t.rosters),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crease.functions.columns import count_if, is_legal, is_wicket
+from crease.functions.columns import count_if, is_legal, is_wicket, row_digest
 from crease.operators.versions import latest_versions
 from crease.schemas import BALL_BY_BALL
 from crease.session import DEFAULT_CONF
@@ -60,11 +60,9 @@ def delivery_stream(
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each distinct row (all 48 columns, NULLs equal) once, however far apart copies arrive.
 
-    The state holds a digest of 32 bytes for every row seen, not the row. It
-    is taken of the row as JSON, in which NULL and empty text differ.
+    The state holds a digest of every row seen, not the row.
     """
-    row = F.to_json(F.struct(*stream.columns), {"ignoreNullFields": "false"})
-    return stream.withColumn("row_digest", F.unhex(F.sha2(row, 256))).dropDuplicates(["row_digest"]).drop("row_digest")
+    return stream.withColumn("row_digest", row_digest(stream.columns)).dropDuplicates(["row_digest"]).drop("row_digest")
 
 
 def start_distinct_sink(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease import jobs
-from crease.plans.expectancy import chase_win_probability, run_expectancy
+from crease.plans.expectancy import chase_win_contributions, chase_win_probability, run_expectancy
 from crease.plans.points import season_points_table
 from crease.schemas import BALL_BY_BALL, MATCH_INFO, TEAM
 from tests.golden import frame
@@ -83,3 +83,28 @@ def test_few_matches(spark):
     found = chase_win_probability(one, frame(spark, BALL_BY_BALL, BALL, made_up_chases(1))).collect()
     assert len(found) == 20 and {0.5} < {r["win_probability"] for r in found}
     assert chase_win_probability(one.limit(0), spark.createDataFrame([], BALL_BY_BALL)).count() == 0
+
+
+def test_credits_add_up_and_beat_the_constant_share(spark, sf001):
+    rows = jobs.chase_win_contributions(spark, sf001).collect()
+    matches = {r["match_id"]: (r["chase_won"], r["start_chance"]) for r in rows}
+    for side, sign in (("batting_credit", 1), ("bowling_credit", -1)):
+        total = dict.fromkeys(matches, 0.0)
+        for r in rows:
+            total[r["match_id"]] += r[side]
+        assert total == pytest.approx({m: sign * (won - start) for m, (won, start) in matches.items()}, abs=1e-9)
+    share = sum(won for won, _ in matches.values()) / len(matches)
+    loss = sum(-log(start if won else 1 - start) for won, start in matches.values()) / len(matches)
+    assert loss < -share * log(share) - (1 - share) * log(1 - share)
+    assert len({(r["match_id"], r["player_id"]) for r in rows}) == len(rows)
+
+
+def test_credits_by_hand(spark):
+    # The only match: the chance is one half until the second ball reaches the target of 5, and the third ends the match.
+    columns = [*BALL, "striker", "bowler"]
+    balls = [(*ball(1, 1, 1, 1, 4), 8, 2), (*ball(1, 2, 1, 1, 1), 1, 9), (*ball(1, 2, 1, 2, 4), 2, 9), (*ball(1, 2, 1, 3, 0), 1, 1)]
+    found = chase_win_contributions(frame(spark, MATCH_INFO, MATCH, [(1, 1, "Kings", "Royals", 2020, "Royals")]), frame(spark, BALL_BY_BALL, columns, balls + balls[1:3]))
+    credits = {r["player_id"]: (r["chase_won"], r["start_chance"], r["batting_credit"], r["bowling_credit"]) for r in found.collect()}
+    assert credits == {
+        1: (True, 0.5, pytest.approx(0.001), pytest.approx(-0.001)), 2: (True, 0.5, pytest.approx(0.499), 0.0), 9: (True, 0.5, 0.0, pytest.approx(-0.499))
+    }
