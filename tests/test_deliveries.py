@@ -20,5 +20,5 @@ def test_rows_that_occur_once_are_not_shuffled(spark):
     again = once.where("match_id % 1000 = 0")
     found = D.distinct_deliveries(once.union(again))
     assert sorted(found.collect()) == once.collect()
-    moved = found.where((F.spark_partition_id() != F.floor(F.col("match_id") / 1000)) & (F.col("match_id") % 1000 != 0))
-    assert moved.count() == 0
+    places = found.select("match_id", F.spark_partition_id().alias("place")).collect()
+    assert all(row["place"] == row["match_id"] // 1000 for row in places if row["match_id"] % 1000)
