@@ -22,3 +22,14 @@ def test_rows_that_occur_once_are_not_shuffled(spark):
     assert sorted(found.collect()) == once.collect()
     places = found.select("match_id", F.spark_partition_id().alias("place")).collect()
     assert all(row["place"] == row["match_id"] // 1000 for row in places if row["match_id"] % 1000)
+
+
+def test_large_tables_are_compared_by_more_tasks(spark, monkeypatch):
+    """No task counts many more hashes than ``TASK_HASHES``, however few files hold the rows."""
+    monkeypatch.setattr(D, "TASK_HASHES", 500)
+    tasks = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, number, *by: tasks.append(number) or repartition(df, number, *by))
+    once = spark.range(0, 4000, 1, 1).withColumnRenamed("id", "match_id")
+    assert D.distinct_deliveries(once.union(once.where("match_id < 10"))).count() == 4000
+    assert tasks == [9]
