@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crease.operators.deliveries import repeated_apart
 from crease.operators.versions import latest_versions, one_row_per_key
 
 PART = "part"
@@ -44,9 +45,16 @@ def merge_latest(target: DataFrame | None, updates: DataFrame, key: str, version
 
 
 def merge_by_key(target: DataFrame | None, updates: DataFrame, key: list[str]) -> DataFrame:
-    """One row per ``key`` over target and updates, chosen deterministically."""
+    """One row per ``key`` over target and updates, chosen deterministically.
+
+    Rows whose key occurs once are kept as they are, without a shuffle.
+    """
     combined = updates if target is None else target.unionByName(updates)
-    return one_row_per_key(combined, key)
+    apart = repeated_apart(combined, key)
+    if apart is None:
+        return one_row_per_key(combined, key)
+    single, others = apart
+    return single.union(one_row_per_key(others, key))
 
 
 def _records(spark: SparkSession, path: str) -> tuple[dict[int, str], int, set[str]]:

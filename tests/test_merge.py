@@ -72,3 +72,11 @@ def test_large_part_is_written_as_several_files(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len({path.parent for path in tmp_path.rglob("part-*.parquet")}) == 1
     assert len(list(tmp_path.rglob("part-*.parquet"))) > 1
+
+
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    once = spark.range(0, 4000, 1, 4).select(F.col("id").alias("match_id"), F.lit(1).alias("runs_scored"))
+    corrected = once.where("match_id % 1000 = 0").withColumn("runs_scored", F.lit(2))
+    places = merge_by_key(None, once.union(corrected), ["match_id"]).select("*", F.spark_partition_id().alias("place")).collect()
+    assert sorted((row[0], row[1]) for row in places) == [(i, 1 if i % 1000 else 2) for i in range(4000)]
+    assert all(row["place"] == row["match_id"] // 1000 for row in places if row["match_id"] % 1000)
