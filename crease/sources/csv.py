@@ -79,24 +79,27 @@ def read_csv_lenient(
     schema = SCHEMAS[table]
     names = schema.fieldNames()
     raw = _with_text(spark, path, names, multi_line)
-    fields = F.regexp_count(F.regexp_replace("original", QUOTED, "$1"), F.lit(",")) + 1
-    converted, failed = [], F.col("original").isNull() | (fields != len(names))
+    values = {}
     for field in schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, BooleanType):
-            value = _to_boolean(c)
+            values[field.name] = _to_boolean(c)
         elif isinstance(field.dataType, DateType):
-            value = _to_date(c, date_formats)
+            values[field.name] = _to_date(c, date_formats)
         elif isinstance(field.dataType, StringType):
-            value = c
+            values[field.name] = c
         else:
-            value = c.try_cast(field.dataType)
-        converted.append(value.alias(field.name))
-        failed = failed | (value.isNull() & (F.trim(c) != ""))
-    if unread:
-        text = F.coalesce("original", F.to_csv(F.struct(*raw.columns[:-1]), {"escape": '"'}))
-        converted.append(F.when(failed, text).alias(unread))
-    return raw.select(*converted)
+            values[field.name] = c.try_cast(field.dataType)
+    if not unread:
+        return raw.select(*(value.alias(name) for name, value in values.items()))
+    # Each value is converted in a step of its own and then only looked at.
+    converted = raw.select("*", *(value.alias(f"_{name}") for name, value in values.items()))
+    unquoted = F.when(F.contains("original", F.lit('"')), F.regexp_replace("original", QUOTED, "$1")).otherwise(F.col("original"))
+    commas = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(",")))
+    unreadable = F.array(*(F.col(f"_{name}").isNull() & (F.trim(name) != "") for name in names))
+    failed = F.col("original").isNull() | (commas != len(names) - 1) | F.exists(unreadable, lambda found: found)
+    text = F.coalesce("original", F.to_csv(F.struct(*raw.columns[:-1]), {"escape": '"'}))
+    return converted.select(*(F.col(f"_{name}").alias(name) for name in names), F.when(failed, text).alias(unread))
 
 
 def _scan(spark: SparkSession, path: str, table: str, lenient: bool, date_formats: Sequence[str]) -> DataFrame:
