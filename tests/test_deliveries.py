@@ -33,3 +33,11 @@ def test_large_tables_are_compared_by_more_tasks(spark, monkeypatch):
     once = spark.range(0, 4000, 1, 1).withColumnRenamed("id", "match_id")
     assert D.distinct_deliveries(once.union(once.where("match_id < 10"))).count() == 4000
     assert tasks == [9]
+
+
+def test_repeated_hashes_outlive_executors(spark):
+    """They are read from files, not from blocks of which one executor has the only copy."""
+    once = spark.range(0, 100, 1, 1).withColumnRenamed("id", "match_id")
+    found = D.distinct_deliveries(once.union(once.where("match_id < 10")))
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    assert found.count() == 100
